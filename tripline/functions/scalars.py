@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A raw time text must begin with a date of this shape to be considered at all.
 DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
@@ -49,6 +50,42 @@ def parse_int(c) -> Column:
     return parse_measure(c).try_cast("int")
 
 
+# Typed source values are handled as their text form would be, without
+# rendering and re-parsing that text: a stored timestamp always renders as a
+# well-formed local date-time, and a stored number as text that parses back
+# to the same double.
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def date_prefix_of(c, dtype: T.DataType) -> Column:
+    """``has_date_prefix`` of the value's text form, for a value of any type."""
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+        return F.year(_col(c)).between(1, 9999)
+    return has_date_prefix(_col(c).cast("string"))
+
+
+def timestamp_of(c, dtype: T.DataType) -> Column:
+    """``parse_timestamp`` of the value's text form, for a value of any type."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return _col(c)
+    if isinstance(dtype, (T.TimestampType, T.DateType)):
+        return _col(c).cast("timestamp_ntz")
+    return parse_timestamp(_col(c).cast("string"))
+
+
+def measure_of(c, dtype: T.DataType) -> Column:
+    """``parse_measure`` of the value's text form, for a value of any type."""
+    if isinstance(dtype, _NUMERIC):
+        value = _col(c).cast("double")
+        return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return parse_measure(_col(c).cast("string"))
+
+
+def int_of(c, dtype: T.DataType) -> Column:
+    """``parse_int`` of the value's text form, for a value of any type."""
+    return measure_of(c, dtype).try_cast("int")
+
+
 def duration_minutes(start, end) -> Column:
     """Minutes between two timestamps, each first cut to whole seconds."""
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))) / F.lit(60.0)

@@ -8,16 +8,18 @@ and a filter on ``cab_type`` prunes the other classes' scans entirely.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripline.functions import (
+    date_prefix_of,
     duration_minutes,
-    has_date_prefix,
-    parse_int,
-    parse_measure,
-    parse_timestamp,
+    int_of,
+    measure_of,
+    timestamp_of,
     trip_id_digest,
 )
 from tripline.schemas import (
@@ -37,31 +39,37 @@ from tripline.schemas import (
 )
 
 
-def _raw(present: frozenset[str], name: str) -> Column:
-    """A raw text column, or a typed NULL when the raw layout lacks it."""
-    return F.col(name) if name in present else F.lit(None).cast("string")
-
-
 def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
     """Map one class's raw rows to the trip layout.
 
     Keeps rows whose two time texts start with a date; for classes with
     measures, also keeps only rows whose fare, distance and total exceed 0.
     No window, chronology, duration or zone test happens here.
+
+    Raw columns are normally text. A frame may also keep a source column's
+    own type (a stored timestamp or number); it is then treated exactly as
+    its text form would be, without rendering and re-parsing the text.
     """
-    present = frozenset(raw.columns)
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    text = T.StringType()
+
+    def column(name: str) -> tuple[Column, T.DataType]:
+        if name in types:
+            return F.col(name), types[name]
+        return F.lit(None).cast("string"), text
+
     rows = raw.filter(F.col("cab_type") == layout.name)
-    pickup_text, dropoff_text = _raw(present, layout.pickup), _raw(present, layout.dropoff)
-    rows = rows.filter(has_date_prefix(pickup_text) & has_date_prefix(dropoff_text))
-    pickup_at, dropoff_at = parse_timestamp(pickup_text), parse_timestamp(dropoff_text)
+    pickup, dropoff = column(layout.pickup), column(layout.dropoff)
+    rows = rows.filter(date_prefix_of(*pickup) & date_prefix_of(*dropoff))
+    pickup_at, dropoff_at = timestamp_of(*pickup), timestamp_of(*dropoff)
     null_double, null_int = F.lit(None).cast("double"), F.lit(None).cast("int")
     if layout.measures:
         measures = {
-            "trip_distance": parse_measure(_raw(present, "trip_distance")),
-            "fare_amount": parse_measure(_raw(present, "fare_amount")),
-            "tip_amount": parse_measure(_raw(present, "tip_amount")),
-            "total_amount": parse_measure(_raw(present, "total_amount")),
-            "passenger_count": parse_int(_raw(present, "passenger_count")),
+            "trip_distance": measure_of(*column("trip_distance")),
+            "fare_amount": measure_of(*column("fare_amount")),
+            "tip_amount": measure_of(*column("tip_amount")),
+            "total_amount": measure_of(*column("total_amount")),
+            "passenger_count": int_of(*column("passenger_count")),
         }
         base = F.lit(None).cast("string")
     else:
@@ -72,24 +80,24 @@ def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
             "total_amount": null_double,
             "passenger_count": null_int,
         }
-        base = _raw(present, "dispatching_base_num")
+        base = column("dispatching_base_num")[0].cast("string")
     out = rows.select(
         F.lit(layout.name).alias("cab_type"),
         pickup_at.alias("pickup_at"),
         dropoff_at.alias("dropoff_at"),
-        parse_int(_raw(present, "pulocationid")).alias("pickup_zone_id"),
-        parse_int(_raw(present, "dolocationid")).alias("dropoff_zone_id"),
+        int_of(*column("pulocationid")).alias("pickup_zone_id"),
+        int_of(*column("dolocationid")).alias("dropoff_zone_id"),
         *[c.alias(n) for n, c in measures.items()],
-        duration_minutes(pickup_at, dropoff_at).alias("trip_duration_min"),
         base.alias("dispatching_base_num"),
         F.col("file_year").cast("int").alias("file_year"),
         F.col("file_month").cast("int").alias("file_month"),
-        _raw(present, "vendorid").alias("vendor_id"),
+        column("vendorid")[0].cast("string").alias("vendor_id"),
     )
     if layout.measures:
         out = out.filter(
             (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("total_amount") > 0)
         )
+    out = out.withColumn("trip_duration_min", duration_minutes("pickup_at", "dropoff_at"))
     return _typed(out)
 
 
@@ -97,24 +105,35 @@ def _typed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRIP_FIELDS.fields])
 
 
-def conform_yellow(raw: DataFrame) -> DataFrame:
+def _rows_of(raw, cab_type: str) -> DataFrame:
+    return raw[cab_type] if isinstance(raw, Mapping) else raw
+
+
+def conform_yellow(raw) -> DataFrame:
     """Yellow raw rows in the trip layout."""
-    return conform_class(raw, CLASS_LAYOUTS["yellow"])
+    return conform_class(_rows_of(raw, "yellow"), CLASS_LAYOUTS["yellow"])
 
 
-def conform_green(raw: DataFrame) -> DataFrame:
+def conform_green(raw) -> DataFrame:
     """Green raw rows in the trip layout."""
-    return conform_class(raw, CLASS_LAYOUTS["green"])
+    return conform_class(_rows_of(raw, "green"), CLASS_LAYOUTS["green"])
 
 
-def conform_fhv(raw: DataFrame) -> DataFrame:
+def conform_fhv(raw) -> DataFrame:
     """For-hire raw rows in the trip layout; amounts are NULL, the base is kept as given."""
-    return conform_class(raw, CLASS_LAYOUTS["fhv"])
+    return conform_class(_rows_of(raw, "fhv"), CLASS_LAYOUTS["fhv"])
+
 
+def conform_all(raw) -> DataFrame:
+    """The three conformed classes as one bag union.
 
-def conform_all(raw: DataFrame) -> DataFrame:
-    """The three conformed classes as one bag union."""
-    parts = [conform_class(raw, CLASS_LAYOUTS[c]) for c in CLASS_LAYOUTS]
+    ``raw`` is either one raw DataFrame holding all classes, or a mapping of
+    class name to that class's raw rows.
+    """
+    if isinstance(raw, Mapping):
+        parts = [conform_class(raw[c], CLASS_LAYOUTS[c]) for c in CLASS_LAYOUTS if c in raw]
+    else:
+        parts = [conform_class(raw, CLASS_LAYOUTS[c]) for c in CLASS_LAYOUTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -188,11 +207,15 @@ def period_filter(periods) -> Column:
     return cond
 
 
-def clean(raw: DataFrame, periods=None, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Raw rows of the given periods to the trip table (lazy, no write)."""
+def clean(raw, periods=None, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Raw rows of the given periods to the trip table (lazy, no write).
+
+    ``raw`` is one raw DataFrame or a mapping of class name to raw rows.
+    """
     from tripline.schemas import normalize_periods
 
     if periods is not None:
-        raw = raw.filter(period_filter(normalize_periods(periods)))
+        cond = period_filter(normalize_periods(periods))
+        raw = {k: v.filter(cond) for k, v in raw.items()} if isinstance(raw, Mapping) else raw.filter(cond)
     trips = dedupe_trips(valid_trips(conform_all(raw)))
     return stamp_loaded_at(assign_trip_id(trips.select(*TRIP_COLUMNS)), loaded_at)

@@ -72,6 +72,20 @@ class LoadReport:
         return int(self.rows.agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0])
 
 
+def present_periods(raw, periods) -> list[tuple[int, int]]:
+    """The requested periods that have raw rows (a small distinct over period columns).
+
+    ``raw`` is one raw DataFrame or a mapping of class name to raw rows.
+    """
+    parts = list(raw.values()) if isinstance(raw, Mapping) else [raw]
+    cond = period_filter(periods)
+    found = None
+    for p in parts:
+        cols = p.filter(cond).select(F.col("file_year").cast("int"), F.col("file_month").cast("int"))
+        found = cols if found is None else found.unionByName(cols)
+    return sorted((r[0], r[1]) for r in found.distinct().collect())
+
+
 def _period_counts(df: DataFrame, table_name: str) -> DataFrame:
     return df.groupBy(*PERIOD_COLUMNS).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(table_name).alias("table_name"), *PERIOD_COLUMNS, "row_count"
@@ -108,7 +122,7 @@ def load_raw_trips(
 def write_clean_trips(
     spark: SparkSession,
     warehouse: Warehouse,
-    raw: DataFrame | None = None,
+    raw=None,
     periods=None,
     loaded_at: dt.datetime | None = None,
 ) -> LoadReport:
@@ -121,10 +135,7 @@ def write_clean_trips(
     periods = normalize_periods(periods)
     if raw is None:
         raw = warehouse.read(RAW_TABLE)
-    wanted = raw.filter(period_filter(periods))
-    present = sorted(
-        (r[0], r[1]) for r in wanted.select(*PERIOD_COLUMNS).distinct().collect()
-    )
+    present = present_periods(raw, periods)
     skipped = [(p[0], p[1]) for p in periods if p not in set(present)]
     if not present:
         warehouse.ensure(CLEAN_TRIPS)
@@ -139,7 +150,7 @@ def write_clean_trips(
 def backfill_periods(
     spark: SparkSession,
     warehouse: Warehouse,
-    raw: DataFrame,
+    raw,
     periods,
     loaded_at: dt.datetime | None = None,
 ) -> LoadReport:
@@ -150,8 +161,7 @@ def backfill_periods(
     """
     periods = normalize_periods(periods)
     warehouse.ensure(CLEAN_TRIPS)
-    wanted = raw.filter(period_filter(periods))
-    present = sorted((r[0], r[1]) for r in wanted.select(*PERIOD_COLUMNS).distinct().collect())
+    present = present_periods(raw, periods)
     if present:
         warehouse.overwrite_partitions(CLEAN_TRIPS.name, clean(raw, present, loaded_at))
     written = warehouse.read_spec(CLEAN_TRIPS).filter(period_filter(present or periods))

@@ -48,13 +48,18 @@ def _frames(spark: SparkSession, source_dir: str):
 
 
 def raw_rows(spark: SparkSession, source_dir: str, periods=DEFAULT_PERIODS) -> DataFrame:
-    """The raw layout of the requested periods, built lazily from the sources."""
+    """The all-text raw layout of the requested periods, built lazily from the sources."""
     return trip_files.build_raw(_frames(spark, source_dir), periods)
 
 
+def raw_by_class(spark: SparkSession, source_dir: str, periods=DEFAULT_PERIODS) -> dict[str, DataFrame]:
+    """Raw rows per class with source types kept; they clean like the text layout."""
+    return trip_files.raw_frames(_frames(spark, source_dir), periods)
+
+
 def trips(spark: SparkSession, source_dir: str, periods=DEFAULT_PERIODS) -> DataFrame:
     """The trip table of the requested periods, built lazily (no write)."""
-    return cleaning.clean(raw_rows(spark, source_dir, periods))
+    return cleaning.clean(raw_by_class(spark, source_dir, periods))
 
 
 def _prior(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -108,22 +113,22 @@ def load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yellow raw rows of 2023 in the trip layout."""
-    return cleaning.conform_yellow(raw_rows(spark, source_dir))
+    return cleaning.conform_yellow(raw_by_class(spark, source_dir))
 
 
 def conform_green(spark: SparkSession, source_dir: str) -> DataFrame:
     """Green raw rows of 2023 in the trip layout."""
-    return cleaning.conform_green(raw_rows(spark, source_dir))
+    return cleaning.conform_green(raw_by_class(spark, source_dir))
 
 
 def conform_fhv(spark: SparkSession, source_dir: str) -> DataFrame:
     """For-hire raw rows of 2023 in the trip layout."""
-    return cleaning.conform_fhv(raw_rows(spark, source_dir))
+    return cleaning.conform_fhv(raw_by_class(spark, source_dir))
 
 
 def valid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed rows of 2023 that pass the trip table's row test."""
-    return cleaning.valid_trips(cleaning.conform_all(raw_rows(spark, source_dir)))
+    return cleaning.valid_trips(cleaning.conform_all(raw_by_class(spark, source_dir)))
 
 
 def dedupe_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,15 +149,15 @@ def assign_trip_id(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean 2023 into the trip table of a fresh warehouse and read it back."""
     wh = Warehouse.fresh(spark, "clean")
-    jobs.write_clean_trips(spark, wh, raw_rows(spark, source_dir), DEFAULT_PERIODS)
+    jobs.write_clean_trips(spark, wh, raw_by_class(spark, source_dir), DEFAULT_PERIODS)
     return wh.read_spec(CLEAN_TRIPS)
 
 
 def backfill_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip table of 2023 with June 2023 to June 2024 replaced by a backfill."""
     wh = Warehouse.fresh(spark, "backfill")
-    jobs.write_clean_trips(spark, wh, raw_rows(spark, source_dir), DEFAULT_PERIODS)
-    jobs.backfill_periods(spark, wh, raw_rows(spark, source_dir, BACKFILL_PERIODS), BACKFILL_PERIODS)
+    jobs.write_clean_trips(spark, wh, raw_by_class(spark, source_dir), DEFAULT_PERIODS)
+    jobs.backfill_periods(spark, wh, raw_by_class(spark, source_dir, BACKFILL_PERIODS), BACKFILL_PERIODS)
     return wh.read_spec(CLEAN_TRIPS)
 
 
@@ -298,12 +303,12 @@ def profile_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed 2023 rows with out-of-range amounts or durations."""
-    return quality.check_value_ranges(cleaning.conform_all(raw_rows(spark, source_dir)))
+    return quality.check_value_ranges(cleaning.conform_all(raw_by_class(spark, source_dir)))
 
 
 def check_zone_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed 2023 rows with a known zone outside 1..263."""
-    return quality.check_zone_bounds(cleaning.conform_all(raw_rows(spark, source_dir)))
+    return quality.check_zone_bounds(cleaning.conform_all(raw_by_class(spark, source_dir)))
 
 
 def sample_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,10 +58,25 @@ def read_class_sources(
     for cab_type, paths in sources.items():
         if isinstance(paths, str):
             paths = [paths]
-        out[cab_type] = [spark.read.parquet(p) for p in paths]
+        out[cab_type] = [spread(spark.read.parquet(p)) for p in paths]
     return out
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files split into fewer tasks.
+
+    A few large files with a single row group each give one task per file,
+    and the text parsing downstream would then run on a handful of cores.
+    A round-robin repartition fixes that; a scan that already splits into at
+    least as many tasks as the cluster has cores (the normal case for many
+    monthly files) is left alone, so it never pays an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _with_source_file(df: DataFrame) -> DataFrame:
     """Ensure a ``source_file`` column: the stored one, else the physical file name."""
     if any(normalize_name(c) == "source_file" for c in df.columns):
@@ -134,6 +149,49 @@ def build_raw(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> DataFr
     return out
 
 
+def raw_frames(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> dict[str, DataFrame]:
+    """Raw rows of the requested periods per class, keeping source column types.
+
+    Names are normalized and lineage columns added as in ``build_raw``, but a
+    column keeps its stored type when every file of the class agrees on it;
+    only a column whose type drifts between files becomes text. The
+    conforming step treats a typed value exactly as its text form, so these
+    frames clean to the same trips as the all-text raw table, without the
+    cost of rendering and re-parsing every value.
+    """
+    periods = normalize_periods(periods)
+    frames = {k: [_with_source_file(d) for d in v] for k, v in frames.items()}
+    check_collisions({f"{k}[{i}]": d for k, v in frames.items() for i, d in enumerate(v)})
+    out = {}
+    for cab_type in _ordered(frames):
+        names = _requested_files(cab_type, periods)
+        kinds: dict[str, set] = {}
+        for df in frames[cab_type]:
+            for f in df.schema.fields:
+                kinds.setdefault(normalize_name(f.name), set()).add(f.dataType.simpleString())
+        parts = []
+        for df in frames[cab_type]:
+            src = F.col(_source_file_col(df))
+            cols = []
+            for f in df.schema.fields:
+                n = normalize_name(f.name)
+                if n in LINEAGE_COLUMNS:
+                    continue
+                c = F.col(f"`{f.name}`")
+                cols.append((c if len(kinds[n]) == 1 else c.cast("string")).alias(n))
+            cols += [
+                F.lit(cab_type).alias("cab_type"),
+                F.regexp_extract(src, FILE_PERIOD, 1).cast("int").alias("file_year"),
+                F.regexp_extract(src, FILE_PERIOD, 2).cast("int").alias("file_month"),
+            ]
+            parts.append(df.filter(src.isin(names)).select(*cols))
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p, allowMissingColumns=True)
+        out[cab_type] = merged
+    return out
+
+
 def file_row_counts(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> DataFrame:
     """Rows per requested file that has rows: cab_type, file_year, file_month, row_count."""
     periods = normalize_periods(periods)
