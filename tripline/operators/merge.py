@@ -20,7 +20,7 @@ class KeyViolationError(ValueError):
 
 
 def key_violations(source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: source rows with a NULL key column, and keys occurring more than once.
+    """One row: source rows, rows with a NULL key column, and keys occurring more than once.
 
     One grouped pass over the source; the second aggregation runs over one
     row per distinct key.
@@ -30,19 +30,24 @@ def key_violations(source: DataFrame, key: Sequence[str]) -> DataFrame:
         any_null = any_null | F.col(k).isNull()
     grouped = source.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.count_if(~any_null & (F.col("_n") > 1)).cast("bigint").alias("repeated_keys"),
     )
 
 
-def check_source_keys(source: DataFrame, key: Sequence[str]) -> None:
-    """Raise ``KeyViolationError`` unless every source key is complete and unique."""
+def check_source_keys(source: DataFrame, key: Sequence[str]) -> int:
+    """Raise ``KeyViolationError`` unless every source key is complete and unique.
+
+    Returns the number of source rows, counted in the same pass.
+    """
     row = key_violations(source, key).first()
     if row["null_keys"] or row["repeated_keys"]:
         raise KeyViolationError(
             f"merge source has {row['null_keys']} rows with NULL keys and "
             f"{row['repeated_keys']} repeated keys on {list(key)}"
         )
+    return int(row["rows"])
 
 
 def match_upsert_keys(target: DataFrame, source: DataFrame, key: Sequence[str]):

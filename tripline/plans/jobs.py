@@ -33,6 +33,7 @@ from tripline.schemas import (
     normalize_periods,
 )
 from tripline.sources.trip_files import (
+    FILE_PERIOD,
     NoSourceFilesError,
     build_raw,
     check_collisions,
@@ -73,17 +74,28 @@ class LoadReport:
 
 
 def present_periods(raw, periods) -> list[tuple[int, int]]:
-    """The requested periods that have raw rows (a small distinct over period columns).
+    """The requested periods that have raw rows.
 
-    ``raw`` is one raw DataFrame or a mapping of class name to raw rows.
+    ``raw`` is one raw DataFrame or a mapping of class name to raw rows. The
+    distinct runs over ``source_file`` (dictionary-encoded in Parquet, and
+    the column the file filter is pushed down on) or over the partition
+    columns of a stored raw table, and returns at most one row per file.
     """
     parts = list(raw.values()) if isinstance(raw, Mapping) else [raw]
-    cond = period_filter(periods)
-    found = None
+    wanted = set(periods)
+    found: set[tuple[int, int]] = set()
     for p in parts:
-        cols = p.filter(cond).select(F.col("file_year").cast("int"), F.col("file_month").cast("int"))
-        found = cols if found is None else found.unionByName(cols)
-    return sorted((r[0], r[1]) for r in found.distinct().collect())
+        if "source_file" in p.columns:
+            names = p.select("source_file").distinct()
+            for r in names.select(
+                F.regexp_extract("source_file", FILE_PERIOD, 1).cast("int"),
+                F.regexp_extract("source_file", FILE_PERIOD, 2).cast("int"),
+            ).collect():
+                found.add((r[0], r[1]))
+        else:
+            cols = p.select(F.col("file_year").cast("int"), F.col("file_month").cast("int")).distinct()
+            found.update((r[0], r[1]) for r in cols.collect())
+    return sorted(found & wanted)
 
 
 def _period_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -198,10 +210,10 @@ def refresh_summaries(
 
 
 def _merge_one(warehouse: Warehouse, spec: TableSpec, fresh: DataFrame) -> tuple[str, int, int]:
+    """Check, merge and store one summary; (name, fresh rows, stored rows after)."""
     fresh = fresh.persist()
     try:
-        check_source_keys(fresh, spec.key)
-        source_rows = fresh.count()
+        source_rows = check_source_keys(fresh, spec.key)
         merged = merge_upsert(warehouse.read_spec(spec), fresh, spec.key)
         warehouse.replace(spec.name, merged, key=spec.key, schema=spec.schema)
     finally:

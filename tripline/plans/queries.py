@@ -227,15 +227,17 @@ def _seeded_warehouse(spark: SparkSession, source_dir: str, label: str) -> Wareh
 
 
 def refresh_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the three stored summaries from the 2023 trips; rows per table."""
+    """Store the 2023 trip table, then refresh the three stored summaries from it."""
     wh = _seeded_warehouse(spark, source_dir, "refresh")
-    return jobs.refresh_summaries(spark, wh, trips(spark, source_dir))
+    jobs.write_clean_trips(spark, wh, raw_by_class(spark, source_dir), DEFAULT_PERIODS)
+    return jobs.refresh_summaries(spark, wh)
 
 
 def check_summary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key completeness and uniqueness of the three stored tables after a refresh."""
     wh = _seeded_warehouse(spark, source_dir, "keys")
-    jobs.refresh_summaries(spark, wh, trips(spark, source_dir))
+    jobs.write_clean_trips(spark, wh, raw_by_class(spark, source_dir), DEFAULT_PERIODS)
+    jobs.refresh_summaries(spark, wh)
     return quality.check_summary_keys({s.name: (wh.read_spec(s), s.key) for s in SUMMARY_TABLES})
 
 
