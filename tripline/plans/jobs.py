@@ -175,7 +175,7 @@ def backfill_periods(
     warehouse.ensure(CLEAN_TRIPS)
     present = present_periods(raw, periods)
     if present:
-        warehouse.overwrite_partitions(CLEAN_TRIPS.name, clean(raw, present, loaded_at))
+        warehouse.overwrite_partitions(CLEAN_TRIPS.name, clean(raw, present, loaded_at), CLEAN_TRIPS.partitions)
     written = warehouse.read_spec(CLEAN_TRIPS).filter(period_filter(present or periods))
     return LoadReport(_period_counts(written, CLEAN_TRIPS.name), [])
 

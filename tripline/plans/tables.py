@@ -148,15 +148,27 @@ class Warehouse:
         if specs:
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+    def location(self, name: str) -> str:
+        """The folder the table currently reads from."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def overwrite_partitions(self, name: str, df: DataFrame, partitions: Sequence[str]) -> None:
         """Replace only the partitions present in ``df``; others keep their files.
 
-        Columns are bound by name to the table's layout.
+        Columns are bound by name to the table's layout. Spark writes the new
+        partitions to a staging folder and moves each into place at commit.
         """
         table = self.qualified(name)
         target = self.spark.table(table).schema
         ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        (
+            ordered.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions)
+            .parquet(self.location(name))
+        )
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(table)
 
     def describe(self, names: Sequence[str]) -> list[tuple[str, str, str, int]]:
