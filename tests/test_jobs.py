@@ -112,3 +112,12 @@ def test_full_refresh_reports_every_table(spark):
     out = {r[0]: r[1] for r in jobs.full_refresh(spark, jobs.sources_in(data_dir("sf0.001")), wh).collect()}
     assert set(out) == {"raw_trips", "clean_trips", "zone_demand_trend", "hourly_fare_profile", "driver_revenue_rank"}
     assert out["clean_trips"] <= out["raw_trips"]
+
+
+def test_jdbc_reads_split_one_partition_per_period():
+    from tripline.sources.jdbc import period_predicates
+
+    assert period_predicates([(2023, 2), (2023, 1), (2023, 2)]) == [
+        "file_year = 2023 AND file_month = 1",
+        "file_year = 2023 AND file_month = 2",
+    ]
