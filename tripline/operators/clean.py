@@ -58,9 +58,8 @@ def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
             return F.col(name), types[name]
         return F.lit(None).cast("string"), text
 
-    rows = raw.filter(F.col("cab_type") == layout.name)
     pickup, dropoff = column(layout.pickup), column(layout.dropoff)
-    rows = rows.filter(date_prefix_of(*pickup) & date_prefix_of(*dropoff))
+    keep = (F.col("cab_type") == layout.name) & date_prefix_of(*pickup) & date_prefix_of(*dropoff)
     pickup_at, dropoff_at = timestamp_of(*pickup), timestamp_of(*dropoff)
     null_double, null_int = F.lit(None).cast("double"), F.lit(None).cast("int")
     if layout.measures:
@@ -72,6 +71,10 @@ def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
             "passenger_count": int_of(*column("passenger_count")),
         }
         base = F.lit(None).cast("string")
+        positive = (
+            (measures["fare_amount"] > 0) & (measures["trip_distance"] > 0) & (measures["total_amount"] > 0)
+        )
+        keep = keep & F.coalesce(positive, F.lit(False))
     else:
         measures = {
             "trip_distance": null_double,
@@ -81,28 +84,22 @@ def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
             "passenger_count": null_int,
         }
         base = column("dispatching_base_num")[0].cast("string")
-    out = rows.select(
-        F.lit(layout.name).alias("cab_type"),
-        pickup_at.alias("pickup_at"),
-        dropoff_at.alias("dropoff_at"),
-        int_of(*column("pulocationid")).alias("pickup_zone_id"),
-        int_of(*column("dolocationid")).alias("dropoff_zone_id"),
-        *[c.alias(n) for n, c in measures.items()],
-        base.alias("dispatching_base_num"),
-        F.col("file_year").cast("int").alias("file_year"),
-        F.col("file_month").cast("int").alias("file_month"),
-        column("vendorid")[0].cast("string").alias("vendor_id"),
+    values = {
+        "cab_type": F.lit(layout.name),
+        "pickup_at": pickup_at,
+        "dropoff_at": dropoff_at,
+        "pickup_zone_id": int_of(*column("pulocationid")),
+        "dropoff_zone_id": int_of(*column("dolocationid")),
+        **measures,
+        "trip_duration_min": duration_minutes(pickup_at, dropoff_at),
+        "dispatching_base_num": base,
+        "file_year": F.col("file_year"),
+        "file_month": F.col("file_month"),
+        "vendor_id": column("vendorid")[0].cast("string"),
+    }
+    return raw.filter(keep).select(
+        *[values[f.name].cast(f.dataType).alias(f.name) for f in TRIP_FIELDS.fields]
     )
-    if layout.measures:
-        out = out.filter(
-            (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("total_amount") > 0)
-        )
-    out = out.withColumn("trip_duration_min", duration_minutes("pickup_at", "dropoff_at"))
-    return _typed(out)
-
-
-def _typed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRIP_FIELDS.fields])
 
 
 def _rows_of(raw, cab_type: str) -> DataFrame:
@@ -218,4 +215,9 @@ def clean(raw, periods=None, loaded_at: dt.datetime | None = None) -> DataFrame:
         cond = period_filter(normalize_periods(periods))
         raw = {k: v.filter(cond) for k, v in raw.items()} if isinstance(raw, Mapping) else raw.filter(cond)
     trips = dedupe_trips(valid_trips(conform_all(raw)))
-    return stamp_loaded_at(assign_trip_id(trips.select(*TRIP_COLUMNS)), loaded_at)
+    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    return trips.select(
+        *TRIP_COLUMNS,
+        trip_id_digest(*(TRIP_KEY + PERIOD_COLUMNS)).alias("trip_id"),
+        stamp.alias("loaded_at"),
+    )
