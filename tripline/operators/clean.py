@@ -197,11 +197,14 @@ def stamp_loaded_at(trips: DataFrame, at: dt.datetime | None = None) -> DataFram
 
 
 def period_filter(periods) -> Column:
-    """OR of (file_year, file_month) equalities, prunable as partition filters."""
-    cond = F.lit(False)
-    for y, m in periods:
-        cond = cond | ((F.col("file_year") == y) & (F.col("file_month") == m))
-    return cond
+    """Rows of the given file periods.
+
+    One hash-set membership test on ``file_year * 100 + file_month``: it
+    references each period column once (they may be derived per row from the
+    file name) and, on a table partitioned by period, prunes partitions.
+    """
+    codes = sorted({int(y) * 100 + int(m) for y, m in periods})
+    return (F.col("file_year") * 100 + F.col("file_month")).isin(codes)
 
 
 def clean(raw, periods=None, loaded_at: dt.datetime | None = None) -> DataFrame:

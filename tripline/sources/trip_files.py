@@ -19,6 +19,16 @@ from tripline.schemas import CLASSES, LINEAGE_COLUMNS, normalize_periods, source
 FILE_PERIOD = r"_tripdata_(\d{4})-(\d{2})\.parquet$"
 
 
+def _file_year(src):
+    """Year of a requested file's name (``..._YYYY-MM.parquet``), read by position."""
+    return F.substring(src, -15, 4).cast("int")
+
+
+def _file_month(src):
+    """Month of a requested file's name, read by position."""
+    return F.substring(src, -10, 2).cast("int")
+
+
 class ColumnCollisionError(ValueError):
     """Two source columns of one table map to the same raw column."""
 
@@ -94,7 +104,11 @@ def _requested_files(cab_type: str, periods) -> list[str]:
 
 
 def stringify(df: DataFrame, layout: Sequence[str], cab_type: str) -> DataFrame:
-    """Project one class's rows onto the raw layout, every value as text."""
+    """Project one class's rows onto the raw layout, every value as text.
+
+    The rows must already be restricted to requested file names, whose fixed
+    shape lets the period be read by position.
+    """
     by_norm = {normalize_name(c): c for c in df.columns}
     src = F.col(_source_file_col(df))
     cols = []
@@ -102,9 +116,9 @@ def stringify(df: DataFrame, layout: Sequence[str], cab_type: str) -> DataFrame:
         if name == "cab_type":
             cols.append(F.lit(cab_type).alias(name))
         elif name == "file_year":
-            cols.append(F.regexp_extract(src, FILE_PERIOD, 1).cast("int").alias(name))
+            cols.append(_file_year(src).alias(name))
         elif name == "file_month":
-            cols.append(F.regexp_extract(src, FILE_PERIOD, 2).cast("int").alias(name))
+            cols.append(_file_month(src).alias(name))
         elif name in by_norm:
             cols.append(F.col(f"`{by_norm[name]}`").cast("string").alias(name))
         else:
@@ -166,8 +180,8 @@ def raw_frames(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> dict[
                 cols.append((c if len(kinds[n]) == 1 else c.cast("string")).alias(n))
             cols += [
                 F.lit(cab_type).alias("cab_type"),
-                F.regexp_extract(src, FILE_PERIOD, 1).cast("int").alias("file_year"),
-                F.regexp_extract(src, FILE_PERIOD, 2).cast("int").alias("file_month"),
+                _file_year(src).alias("file_year"),
+                _file_month(src).alias("file_month"),
             ]
             parts.append(df.filter(src.isin(names)).select(*cols))
         merged = parts[0]
