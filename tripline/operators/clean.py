@@ -148,8 +148,8 @@ def validity(
     """The row test of the trip table; NULL in any tested column fails it."""
     pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
     return (
-        (pickup >= F.lit(start).cast("timestamp_ntz"))
-        & (pickup < F.lit(end).cast("timestamp_ntz"))
+        (pickup >= wall_clock(start))
+        & (pickup < wall_clock(end))
         & (dropoff > pickup)
         & F.col("trip_duration_min").between(min_minutes, max_minutes)
         & F.col("pickup_zone_id").between(min_zone, max_zone)
@@ -157,6 +157,11 @@ def validity(
     )
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal built from text, so no time zone can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def valid_trips(conformed: DataFrame, **bounds) -> DataFrame:
     """Rows in the pickup window, chronological, 1 to 300 minutes long, with known zones."""
     return conformed.filter(F.coalesce(validity(**bounds), F.lit(False)))
