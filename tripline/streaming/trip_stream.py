@@ -128,7 +128,7 @@ class TripStream:
         )
 
     def _rebuild_trips(self, periods: Sequence[tuple[int, int]]) -> None:
-        raw = self._read_raw_table().filter(period_filter(periods))
+        raw = self._read_raw_periods(periods)
         trips = clean(raw, periods).select(*CLEAN_TRIPS.schema.fieldNames())
         (
             trips.write.mode("overwrite")
@@ -165,6 +165,16 @@ class TripStream:
     def _read_raw_table(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.raw_path)
 
+    def _read_raw_periods(self, periods: Sequence[tuple[int, int]]) -> DataFrame:
+        """Raw rows of the given periods only: their partition folders are listed, no others."""
+        folders = [f"{self.raw_path}/cab_type=*/file_year={y}/file_month={m}" for y, m in periods]
+        return (
+            self.spark.read.option("mergeSchema", "true")
+            .option("basePath", self.raw_path)
+            .parquet(*folders)
+            .filter(period_filter(periods))
+        )
+
     def raw(self) -> DataFrame:
         """The raw table in layout order (class by class), without batch ids."""
         df = self._read_raw_table()
