@@ -121,3 +121,20 @@ def test_jdbc_reads_split_one_partition_per_period():
         "file_year = 2023 AND file_month = 1",
         "file_year = 2023 AND file_month = 2",
     ]
+
+
+def test_unopenable_files_are_skipped_and_reported(spark, tmp_path):
+    good = write(spark, tmp_path / "y", [("yellow_tripdata_2023-01.parquet", 1.0)], "source_file string, fare_amount double")
+    broken = tmp_path / "broken.parquet"
+    broken.write_bytes(b"made-up bytes for the test, not a Parquet file")
+    wh = Warehouse.fresh(spark, "tolerant")
+    report = jobs.load_raw_trips(spark, {"yellow": [good, str(broken), str(tmp_path / "absent")]}, wh, [(2023, 1)])
+    assert report.total() == 1
+    assert len(report.unreadable) == 2
+
+
+def test_command_line_periods():
+    from tripline.__main__ import parse_periods
+
+    assert parse_periods("2023-11:2024-02") == [(2023, 11), (2023, 12), (2024, 1), (2024, 2)]
+    assert parse_periods("2023-03,2023-07") == [(2023, 3), (2023, 7)]

@@ -38,7 +38,7 @@ from tripline.sources.trip_files import (
     build_raw,
     check_collisions,
     file_row_counts,
-    read_class_sources,
+    read_available_sources,
 )
 
 RAW_TABLE = "raw_trips"
@@ -68,6 +68,7 @@ class LoadReport:
 
     rows: DataFrame
     skipped: list[tuple[str, int, int]]
+    unreadable: tuple[str, ...] = ()
 
     def total(self) -> int:
         return int(self.rows.agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0])
@@ -117,18 +118,20 @@ def load_raw_trips(
     skipped and reported.
     """
     periods = normalize_periods(periods)
-    frames = read_class_sources(spark, sources)
+    frames, unreadable = read_available_sources(spark, sources)
+    requested = [(c, y, m) for c in sources for (y, m) in periods]
+    if not frames:
+        raise NoSourceFilesError(f"none of the {len(requested)} requested files could be opened")
     check_collisions({f"{k}[{i}]": d for k, v in frames.items() for i, d in enumerate(v)})
     present = {
         (r["cab_type"], r["file_year"], r["file_month"])
         for r in file_row_counts(frames, periods).collect()
     }
-    requested = [(c, y, m) for c in frames for (y, m) in periods]
     skipped = [t for t in requested if t not in present]
     if not present:
         raise NoSourceFilesError(f"none of the {len(requested)} requested files has rows")
     warehouse.replace(RAW_TABLE, build_raw(frames, periods), partitions=LINEAGE_COLUMNS)
-    return LoadReport(_period_counts(warehouse.read(RAW_TABLE), RAW_TABLE), skipped)
+    return LoadReport(_period_counts(warehouse.read(RAW_TABLE), RAW_TABLE), skipped, tuple(unreadable))
 
 
 def write_clean_trips(

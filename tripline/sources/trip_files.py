@@ -72,6 +72,31 @@ def read_class_sources(
     return out
 
 
+def read_available_sources(
+    spark: SparkSession, sources: Mapping[str, str | Sequence[str]]
+) -> tuple[dict[str, list[DataFrame]], list[str]]:
+    """Like ``read_class_sources``, but a path that is missing or cannot be opened
+    (no footer, not Parquet) is skipped and returned instead of failing the load.
+
+    Only the open is guarded: a file whose footer reads but whose data pages
+    are damaged still fails the job that reads it.
+    """
+    out: dict[str, list[DataFrame]] = {}
+    unreadable: list[str] = []
+    for cab_type, paths in sources.items():
+        if isinstance(paths, str):
+            paths = [paths]
+        for p in paths:
+            try:
+                df = spark.read.parquet(p)
+                df.schema
+            except Exception:
+                unreadable.append(p)
+                continue
+            out.setdefault(cab_type, []).append(df)
+    return out, unreadable
+
+
 def _with_source_file(df: DataFrame) -> DataFrame:
     """Ensure a ``source_file`` column: the stored one, else the physical file name."""
     if any(normalize_name(c) == "source_file" for c in df.columns):
