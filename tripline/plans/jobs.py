@@ -69,6 +69,7 @@ class LoadReport:
     rows: DataFrame
     skipped: list[tuple[str, int, int]]
     unreadable: tuple[str, ...] = ()
+    written: int = 0
 
     def total(self) -> int:
         return int(self.rows.agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0])
@@ -130,8 +131,8 @@ def load_raw_trips(
     skipped = [t for t in requested if t not in present]
     if not present:
         raise NoSourceFilesError(f"none of the {len(requested)} requested files has rows")
-    warehouse.replace(RAW_TABLE, build_raw(frames, periods), partitions=LINEAGE_COLUMNS)
-    return LoadReport(_period_counts(warehouse.read(RAW_TABLE), RAW_TABLE), skipped, tuple(unreadable))
+    written = warehouse.replace(RAW_TABLE, build_raw(frames, periods), partitions=LINEAGE_COLUMNS)
+    return LoadReport(_period_counts(warehouse.read(RAW_TABLE), RAW_TABLE), skipped, tuple(unreadable), written)
 
 
 def write_clean_trips(
@@ -150,16 +151,19 @@ def write_clean_trips(
     periods = normalize_periods(periods)
     if raw is None:
         raw = warehouse.read(RAW_TABLE)
-    present = present_periods(raw, periods)
+        stored = {(int(p["file_year"]), int(p["file_month"])) for p in warehouse.partitions(RAW_TABLE)}
+        present = sorted(stored & set(periods))
+    else:
+        present = present_periods(raw, periods)
     skipped = [(p[0], p[1]) for p in periods if p not in set(present)]
     if not present:
         warehouse.ensure(CLEAN_TRIPS)
         return LoadReport(spark.createDataFrame([], METRICS_SCHEMA), [("all", y, m) for y, m in skipped])
     trips = clean(raw, present, loaded_at)
-    warehouse.replace(CLEAN_TRIPS.name, trips, partitions=CLEAN_TRIPS.partitions,
-                      schema=CLEAN_TRIPS.schema)
-    written = warehouse.read_spec(CLEAN_TRIPS)
-    return LoadReport(_period_counts(written, CLEAN_TRIPS.name), [("all", y, m) for y, m in skipped])
+    written = warehouse.replace(CLEAN_TRIPS.name, trips, partitions=CLEAN_TRIPS.partitions,
+                                schema=CLEAN_TRIPS.schema)
+    rows = _period_counts(warehouse.read_spec(CLEAN_TRIPS), CLEAN_TRIPS.name)
+    return LoadReport(rows, [("all", y, m) for y, m in skipped], (), written)
 
 
 def backfill_periods(
@@ -218,10 +222,10 @@ def _merge_one(warehouse: Warehouse, spec: TableSpec, fresh: DataFrame) -> tuple
     try:
         source_rows = check_source_keys(fresh, spec.key)
         merged = merge_upsert(warehouse.read_spec(spec), fresh, spec.key)
-        warehouse.replace(spec.name, merged, key=spec.key, schema=spec.schema)
+        table_rows = warehouse.replace(spec.name, merged, key=spec.key, schema=spec.schema)
     finally:
         fresh.unpersist()
-    return spec.name, source_rows, warehouse.read(spec.name).count()
+    return spec.name, source_rows, table_rows
 
 
 def full_refresh(
@@ -237,11 +241,11 @@ def full_refresh(
     run. Returns table_name, row_count.
     """
     periods = normalize_periods(periods)
-    load_raw_trips(spark, sources, warehouse, periods)
-    write_clean_trips(spark, warehouse, None, periods, loaded_at)
+    raw_report = load_raw_trips(spark, sources, warehouse, periods)
+    clean_report = write_clean_trips(spark, warehouse, None, periods, loaded_at)
     refreshed = refresh_summaries(spark, warehouse).collect()
     counts = [
-        (RAW_TABLE, warehouse.read(RAW_TABLE).count()),
-        (CLEAN_TRIPS.name, warehouse.read(CLEAN_TRIPS.name).count()),
+        (RAW_TABLE, raw_report.written),
+        (CLEAN_TRIPS.name, clean_report.written),
     ] + [(r["table_name"], r["table_rows"]) for r in refreshed]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

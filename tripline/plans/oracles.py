@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the queries return.
 
 The statements run over the source tables registered as views under their
 own names (yellow_trip_records, green_trip_records, fhv_trip_records,

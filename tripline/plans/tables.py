@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,10 +116,15 @@ class Warehouse:
         return tuple(k for k in value.split(",") if k)
 
     def replace(self, name: str, df: DataFrame, partitions: Sequence[str] = (),
-                key: Sequence[str] = (), schema: T.StructType | None = None) -> str:
-        """Write ``df`` in full to a fresh folder, then point the table at it."""
+                key: Sequence[str] = (), schema: T.StructType | None = None) -> int:
+        """Write ``df`` in full to a fresh folder, then point the table at it.
+
+        Returns the number of rows written, counted during the write itself.
+        """
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        written = Observation(f"write_{name}")
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
         location = self.new_location(name)
         writer = df.write.format("parquet").mode("errorifexists")
         if partitions:
@@ -135,7 +140,14 @@ class Warehouse:
         if partitions:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(table)
-        return location
+        return int(written.get["rows"])
+
+    def partitions(self, name: str) -> list[dict[str, str]]:
+        """Partition values of a partitioned table, from the catalog (no data is read)."""
+        out = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect():
+            out.append({unquote(k): unquote(v) for k, v in (p.split("=", 1) for p in row[0].split("/"))})
+        return out
 
     def _drop_partitions(self, table: str) -> None:
         """Forget every catalog partition; the files stay where they are."""
