@@ -226,18 +226,31 @@ def _seeded_warehouse(spark: SparkSession, source_dir: str, label: str) -> Wareh
     return wh
 
 
+def _refreshed(spark: SparkSession, source_dir: str, label: str):
+    """A seeded warehouse after refreshing its summaries from the 2023 trips.
+
+    The trips are computed once and kept (memory, spilling to disk) while the
+    three summaries are derived from them; a lost block is recomputed from
+    the sources.
+    """
+    wh = _seeded_warehouse(spark, source_dir, label)
+    t = trips(spark, source_dir).persist()
+    try:
+        report = jobs.refresh_summaries(spark, wh, t).collect()
+    finally:
+        t.unpersist()
+    return wh, report
+
+
 def refresh_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the 2023 trip table, then refresh the three stored summaries from it."""
-    wh = _seeded_warehouse(spark, source_dir, "refresh")
-    jobs.write_clean_trips(spark, wh, raw_by_class(spark, source_dir), DEFAULT_PERIODS)
-    return jobs.refresh_summaries(spark, wh)
+    """Refresh the three stored summaries from the 2023 trips; rows per table."""
+    _, report = _refreshed(spark, source_dir, "refresh")
+    return spark.createDataFrame(report, jobs.REFRESH_SCHEMA)
 
 
 def check_summary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key completeness and uniqueness of the three stored tables after a refresh."""
-    wh = _seeded_warehouse(spark, source_dir, "keys")
-    jobs.write_clean_trips(spark, wh, raw_by_class(spark, source_dir), DEFAULT_PERIODS)
-    jobs.refresh_summaries(spark, wh)
+    wh, _ = _refreshed(spark, source_dir, "keys")
     return quality.check_summary_keys({s.name: (wh.read_spec(s), s.key) for s in SUMMARY_TABLES})
 
 
