@@ -138,3 +138,14 @@ def test_command_line_periods():
 
     assert parse_periods("2023-11:2024-02") == [(2023, 11), (2023, 12), (2024, 1), (2024, 2)]
     assert parse_periods("2023-03,2023-07") == [(2023, 3), (2023, 7)]
+
+
+def test_lineage_and_text_columns(spark, tmp_path):
+    from tripline.sources.trip_files import stringify_columns, tag_lineage, union_evolving_schemas
+
+    a = spark.createDataFrame([("green_tripdata_2023-07.parquet", 1)], "source_file string, `Trip Type` bigint")
+    b = spark.createDataFrame([("green_tripdata_2023-08.parquet", 2.5)], "source_file string, ehail_fee double")
+    tagged = union_evolving_schemas([tag_lineage(stringify_columns(a), "green"), tag_lineage(stringify_columns(b), "green")])
+    got = sorted((r["file_month"], r["trip_type"], r["ehail_fee"]) for r in tagged.collect())
+    assert got == [(7, "1", None), (8, None, "2.5")]
+    assert tag_lineage(a, "green", 2020, 2).select("file_year", "file_month").first() == (2020, 2)

@@ -189,3 +189,20 @@ def test_checks_report_only_their_faults(spark):
     assert quality.sample_violations(quality.check_zone_bounds(df), 50).count() == 1
     bad = df.withColumn("trip_id", F.lit("x")).withColumn("trip_duration_min", F.lit(25.0))
     assert quality.check_duration(bad).count() == 4
+
+
+def test_single_tests_compose_to_the_validity_filter(spark):
+    raw = raw_rows(spark, [
+        yellow(pu="0"), yellow(), yellow(dropoff="2023-07-04 08:00:30"),
+        yellow(pickup="2025-02-01 08:00:00", dropoff="2025-02-01 08:20:00"), fhv(do="264.0"),
+        yellow(fare="0"), yellow(pickup="n/a"),
+    ])
+    shaped = cleaning.filter_timestamp_shape(
+        cleaning.route_by_class(raw, "yellow"), ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+    assert shaped.count() == 5
+    assert cleaning.filter_positive_amounts(shaped).count() == 4
+    conformed = cleaning.conform_all(raw)
+    chained = cleaning.filter_zones(cleaning.filter_duration(
+        cleaning.filter_chronology(cleaning.filter_pickup_window(conformed))))
+    assert sorted(cleaning.project_trips(chained).collect()) == sorted(cleaning.valid_trips(conformed).collect())
+    assert cleaning.valid_trips(conformed).count() == 1

@@ -8,6 +8,7 @@ from tripline.functions.scalars import (
     date_prefix_of,
     day_of_week,
     duration_minutes,
+    elapsed_error,
     exact_minutes,
     guarded_ratio,
     has_date_prefix,
@@ -18,6 +19,7 @@ from tripline.functions.scalars import (
     parse_int,
     parse_measure,
     parse_timestamp,
+    regex_match,
     round_half_up,
     timestamp_of,
     trip_date,
@@ -28,6 +30,7 @@ __all__ = [
     "date_prefix_of",
     "day_of_week",
     "duration_minutes",
+    "elapsed_error",
     "exact_minutes",
     "guarded_ratio",
     "has_date_prefix",
@@ -38,6 +41,7 @@ __all__ = [
     "parse_int",
     "parse_measure",
     "parse_timestamp",
+    "regex_match",
     "round_half_up",
     "timestamp_of",
     "trip_date",

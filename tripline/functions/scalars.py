@@ -25,9 +25,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def regex_match(c, pattern: str) -> Column:
+    """True when the text matches the (Java) regular expression anywhere; NULL gives NULL."""
+    return _col(c).rlike(pattern)
+
+
 def has_date_prefix(c) -> Column:
     """True when the text starts with ``dddd-dd-dd``; NULL text gives NULL."""
-    return _col(c).rlike(DATE_PREFIX)
+    return regex_match(c, DATE_PREFIX)
 
 
 def parse_timestamp(c) -> Column:
@@ -97,6 +102,11 @@ def exact_minutes(start, end) -> Column:
     return seconds.cast("double") / F.lit(60.0)
 
 
+def elapsed_error(minutes, start, end) -> Column:
+    """Absolute gap in minutes between a stored duration and the exact time between two timestamps."""
+    return F.abs(_col(minutes) - exact_minutes(start, end))
+
+
 def trip_date(c) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(_col(c))

@@ -131,10 +131,28 @@ def conform_all(raw) -> DataFrame:
         parts = [conform_class(raw[c], CLASS_LAYOUTS[c]) for c in CLASS_LAYOUTS if c in raw]
     else:
         parts = [conform_class(raw, CLASS_LAYOUTS[c]) for c in CLASS_LAYOUTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_classes(*parts)
+
+
+def in_pickup_window(start: dt.datetime = PICKUP_START, end: dt.datetime = PICKUP_END) -> Column:
+    """Pickup in the half-open window ``[start, end)``."""
+    pickup = F.col("pickup_at")
+    return (pickup >= wall_clock(start)) & (pickup < wall_clock(end))
+
+
+def is_chronological() -> Column:
+    """Dropoff strictly after pickup, at full precision."""
+    return F.col("dropoff_at") > F.col("pickup_at")
+
+
+def has_valid_duration(lo: float = MIN_DURATION_MIN, hi: float = MAX_DURATION_MIN) -> Column:
+    """Whole-second duration between ``lo`` and ``hi`` minutes, both inclusive."""
+    return F.col("trip_duration_min").between(lo, hi)
+
+
+def has_known_zones(lo: int = MIN_ZONE, hi: int = MAX_ZONE) -> Column:
+    """Both pickup and dropoff zone in ``lo..hi``."""
+    return F.col("pickup_zone_id").between(lo, hi) & F.col("dropoff_zone_id").between(lo, hi)
 
 
 def validity(
@@ -146,14 +164,11 @@ def validity(
     max_zone: int = MAX_ZONE,
 ) -> Column:
     """The row test of the trip table; NULL in any tested column fails it."""
-    pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
     return (
-        (pickup >= wall_clock(start))
-        & (pickup < wall_clock(end))
-        & (dropoff > pickup)
-        & F.col("trip_duration_min").between(min_minutes, max_minutes)
-        & F.col("pickup_zone_id").between(min_zone, max_zone)
-        & F.col("dropoff_zone_id").between(min_zone, max_zone)
+        in_pickup_window(start, end)
+        & is_chronological()
+        & has_valid_duration(min_minutes, max_minutes)
+        & has_known_zones(min_zone, max_zone)
     )
 
 
@@ -162,9 +177,73 @@ def wall_clock(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _keep(df: DataFrame, cond: Column) -> DataFrame:
+    return df.filter(F.coalesce(cond, F.lit(False)))
+
+
+def filter_pickup_window(df: DataFrame, start=PICKUP_START, end=PICKUP_END) -> DataFrame:
+    """Trips whose pickup lies in ``[start, end)``; the pickup need not lie in its file's month."""
+    return _keep(df, in_pickup_window(start, end))
+
+
+def filter_chronology(df: DataFrame) -> DataFrame:
+    """Trips whose dropoff is after their pickup."""
+    return _keep(df, is_chronological())
+
+
+def filter_duration(df: DataFrame, lo: float = MIN_DURATION_MIN, hi: float = MAX_DURATION_MIN) -> DataFrame:
+    """Trips lasting ``lo`` to ``hi`` minutes, both ends inclusive."""
+    return _keep(df, has_valid_duration(lo, hi))
+
+
+def filter_zones(df: DataFrame, lo: int = MIN_ZONE, hi: int = MAX_ZONE) -> DataFrame:
+    """Trips whose two zones are both known (``lo..hi``), for every class."""
+    return _keep(df, has_known_zones(lo, hi))
+
+
+def filter_timestamp_shape(df: DataFrame, columns) -> DataFrame:
+    """Rows whose given time columns all start with a date (text) or hold a stored time."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & date_prefix_of(F.col(c), types[c])
+    return _keep(df, cond)
+
+
+def filter_positive_amounts(df: DataFrame, columns=("fare_amount", "trip_distance", "total_amount")) -> DataFrame:
+    """Rows whose given amounts all exceed 0; NULL, NaN and infinities fail."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & (measure_of(F.col(c), types[c]) > 0)
+    return _keep(df, cond)
+
+
+def route_by_class(raw: DataFrame, cab_type: str) -> DataFrame:
+    """One vehicle class's rows of a raw table holding all classes."""
+    return raw.filter(F.col("cab_type") == cab_type)
+
+
+def union_classes(*conformed: DataFrame) -> DataFrame:
+    """Bag union of conformed classes, columns bound by name."""
+    out = conformed[0]
+    for df in conformed[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def project_trips(df: DataFrame) -> DataFrame:
+    """The business columns of the trip layout, in their fixed order."""
+    return df.select(*TRIP_COLUMNS)
+
+
 def valid_trips(conformed: DataFrame, **bounds) -> DataFrame:
-    """Rows in the pickup window, chronological, 1 to 300 minutes long, with known zones."""
-    return conformed.filter(F.coalesce(validity(**bounds), F.lit(False)))
+    """Rows in the pickup window, chronological, 1 to 300 minutes long, with known zones.
+
+    The four tests are one filter, so Spark evaluates them in a single pass
+    before any shuffle.
+    """
+    return _keep(conformed, validity(**bounds))
 
 
 def _survivor_order(extra: tuple[str, ...] = ()) -> list[Column]:

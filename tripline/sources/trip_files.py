@@ -151,6 +151,31 @@ def stringify(df: DataFrame, layout: Sequence[str], cab_type: str) -> DataFrame:
     return df.select(*cols)
 
 
+def stringify_columns(df: DataFrame) -> DataFrame:
+    """Every column cast to text under its normalized name; NULL stays NULL."""
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(normalize_name(c)) for c in df.columns])
+
+
+def tag_lineage(df: DataFrame, cab_type: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Add cab_type and the file period, given or read from the ``source_file`` name."""
+    src = F.col(_source_file_col(df)) if year is None or month is None else None
+    return df.withColumns(
+        {
+            "cab_type": F.lit(cab_type),
+            "file_year": F.lit(year).cast("int") if src is None else _file_year(src),
+            "file_month": F.lit(month).cast("int") if src is None else _file_month(src),
+        }
+    )
+
+
+def union_evolving_schemas(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name; a column a frame lacks is NULL in its rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def build_raw(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> DataFrame:
     """All-text raw rows of the requested periods, one row per source row.
 
@@ -167,10 +192,7 @@ def build_raw(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> DataFr
         for df in frames[cab_type]:
             picked = df.filter(F.col(_source_file_col(df)).isin(names))
             parts.append(stringify(picked, layout, cab_type))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_evolving_schemas(parts)
 
 
 def raw_frames(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> dict[str, DataFrame]:
@@ -209,10 +231,7 @@ def raw_frames(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> dict[
                 _file_month(src).alias("file_month"),
             ]
             parts.append(df.filter(src.isin(names)).select(*cols))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p, allowMissingColumns=True)
-        out[cab_type] = merged
+        out[cab_type] = union_evolving_schemas(parts)
     return out
 
 
