@@ -90,8 +90,8 @@ def present_periods(raw, periods) -> list[tuple[int, int]]:
         if "source_file" in p.columns:
             names = p.select("source_file").distinct()
             for r in names.select(
-                F.regexp_extract("source_file", FILE_PERIOD, 1).cast("int"),
-                F.regexp_extract("source_file", FILE_PERIOD, 2).cast("int"),
+                F.regexp_extract("source_file", FILE_PERIOD, 1).try_cast("int"),
+                F.regexp_extract("source_file", FILE_PERIOD, 2).try_cast("int"),
             ).collect():
                 found.add((r[0], r[1]))
         else:

@@ -19,8 +19,10 @@ def source_manifest(
 ) -> DataFrame:
     """One row per (class, year, month) with the file's location under ``base``.
 
-    Columns: cab_type, file_year, file_month, location. Repeated parameter
-    values give one row; existence is not checked here.
+    Columns: cab_type, file_year, file_month, location, where location is
+    ``base + "/" + "{class}_tripdata_{YYYY}-{MM}.parquet"`` with ``base`` taken
+    as given. Repeated parameter values give one row; existence is not
+    checked here.
     """
     years = sorted({int(y) for y in years})
     months = sorted({int(m) for m in months})
@@ -28,7 +30,6 @@ def source_manifest(
     for m in months:
         if not 1 <= m <= 12:
             raise ValueError(f"month out of range: {m}")
-    base = base.rstrip("/")
     grid = (
         spark.range(1)
         .select(F.explode(F.array(*[F.lit(c) for c in classes])).alias("cab_type"))

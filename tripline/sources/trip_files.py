@@ -21,12 +21,12 @@ FILE_PERIOD = r"_tripdata_(\d{4})-(\d{2})\.parquet$"
 
 def _file_year(src):
     """Year of a requested file's name (``..._YYYY-MM.parquet``), read by position."""
-    return F.substring(src, -15, 4).cast("int")
+    return F.substring(src, -15, 4).try_cast("int")
 
 
 def _file_month(src):
     """Month of a requested file's name, read by position."""
-    return F.substring(src, -10, 2).cast("int")
+    return F.substring(src, -10, 2).try_cast("int")
 
 
 class ColumnCollisionError(ValueError):
@@ -250,8 +250,8 @@ def file_row_counts(frames: Mapping[str, Sequence[DataFrame]], periods=None) ->
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select(
                     F.lit(cab_type).alias("cab_type"),
-                    F.regexp_extract("source_file", FILE_PERIOD, 1).cast("int").alias("file_year"),
-                    F.regexp_extract("source_file", FILE_PERIOD, 2).cast("int").alias("file_month"),
+                    F.regexp_extract("source_file", FILE_PERIOD, 1).try_cast("int").alias("file_year"),
+                    F.regexp_extract("source_file", FILE_PERIOD, 2).try_cast("int").alias("file_month"),
                     "row_count",
                 )
             )
