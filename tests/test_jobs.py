@@ -149,3 +149,26 @@ def test_lineage_and_text_columns(spark, tmp_path):
     got = sorted((r["file_month"], r["trip_type"], r["ehail_fee"]) for r in tagged.collect())
     assert got == [(7, "1", None), (8, None, "2.5")]
     assert tag_lineage(a, "green", 2020, 2).select("file_year", "file_month").first() == (2020, 2)
+
+
+def test_files_sharing_a_layout_load_in_one_scan(spark, tmp_path):
+    a = write(spark, tmp_path / "a", [("yellow_tripdata_2023-01.parquet", 1.0)], "source_file string, fare_amount double")
+    b = write(spark, tmp_path / "b", [("yellow_tripdata_2023-02.parquet", 2.0, 3.0)],
+              "source_file string, fare_amount double, tip_amount double")
+    c = write(spark, tmp_path / "c", [("yellow_tripdata_2023-03.parquet", 7)], "source_file string, fare_amount bigint")
+    frames = read_class_sources(spark, {"yellow": [a, b]})
+    assert len(frames["yellow"]) == 1
+    drift = read_class_sources(spark, {"yellow": [a, b, c]})
+    assert len(drift["yellow"]) == 3
+    raw = build_raw(drift, [(2023, 1), (2023, 2), (2023, 3)])
+    assert sorted((r["file_month"], r["fare_amount"], r["tip_amount"]) for r in raw.collect()) == [
+        (1, "1.0", None), (2, "2.0", "3.0"), (3, "7", None)]
+
+
+def test_source_manifest_expands_parameters(spark):
+    from tripline.sources.manifest import source_manifest
+
+    rows = source_manifest(spark, "/data/trips", years=[2023, 2023], months=[7, 1], classes=["fhv", "green"]).collect()
+    assert len(rows) == 4
+    assert "/data/trips/green_tripdata_2023-07.parquet" in {r["location"] for r in rows}
+    assert source_manifest(spark, "base").count() == 36

@@ -63,20 +63,27 @@ def check_collisions(frames: Mapping[str, DataFrame]) -> None:
 def read_class_sources(
     spark: SparkSession, sources: Mapping[str, str | Sequence[str]]
 ) -> dict[str, list[DataFrame]]:
-    """Read every source path of every class, each under its own schema."""
-    out: dict[str, list[DataFrame]] = {}
-    for cab_type, paths in sources.items():
-        if isinstance(paths, str):
-            paths = [paths]
-        out[cab_type] = [spark.read.parquet(p) for p in paths]
-    return out
+    """Read every source path of every class; fails if a path cannot be opened.
+
+    See ``read_available_sources`` for the grouping of files into scans.
+    """
+    frames, unreadable = read_available_sources(spark, sources)
+    if unreadable:
+        raise FileNotFoundError(f"cannot open source files: {unreadable}")
+    return frames
 
 
 def read_available_sources(
     spark: SparkSession, sources: Mapping[str, str | Sequence[str]]
 ) -> tuple[dict[str, list[DataFrame]], list[str]]:
-    """Like ``read_class_sources``, but a path that is missing or cannot be opened
-    (no footer, not Parquet) is skipped and returned instead of failing the load.
+    """Read the sources of each class in as few scans as their schemas allow.
+
+    All files of a class are first read as one scan with schema merging
+    (Spark reads the footers in parallel); files that only add or lack
+    columns share that scan. When the merge fails (a column's type differs
+    between files, or a file cannot be opened), each path's footer is read on
+    its own: unopenable or missing paths are skipped and returned, and the
+    rest are grouped by physical schema, one scan per group.
 
     Only the open is guarded: a file whose footer reads but whose data pages
     are damaged still fails the job that reads it.
@@ -84,16 +91,26 @@ def read_available_sources(
     out: dict[str, list[DataFrame]] = {}
     unreadable: list[str] = []
     for cab_type, paths in sources.items():
-        if isinstance(paths, str):
-            paths = [paths]
+        paths = [paths] if isinstance(paths, str) else list(paths)
+        if not paths:
+            continue
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+            check_collisions({cab_type: merged})
+            out[cab_type] = [merged]
+            continue
+        except Exception:
+            pass
+        groups: dict[str, list[str]] = {}
         for p in paths:
             try:
-                df = spark.read.parquet(p)
-                df.schema
+                schema = spark.read.parquet(p).schema
             except Exception:
                 unreadable.append(p)
                 continue
-            out.setdefault(cab_type, []).append(df)
+            groups.setdefault(schema.json(), []).append(p)
+        if groups:
+            out[cab_type] = [spark.read.parquet(*g) for g in groups.values()]
     return out, unreadable
 
 
