@@ -206,3 +206,25 @@ def test_single_tests_compose_to_the_validity_filter(spark):
         cleaning.filter_chronology(cleaning.filter_pickup_window(conformed))))
     assert sorted(cleaning.project_trips(chained).collect()) == sorted(cleaning.valid_trips(conformed).collect())
     assert cleaning.valid_trips(conformed).count() == 1
+
+
+def test_baseline_join_gives_the_same_surge(spark):
+    sunday, monday = dt.datetime(2023, 7, 2, 8, 10), dt.datetime(2023, 7, 3, 9, 10)
+    df = trips_df(spark, [trip(pickup_at=sunday, fare_amount=10.0)] * 3 + [trip(pickup_at=monday, fare_amount=30.0)]
+                  + [trip(cab_type="green", pickup_at=monday, fare_amount=4.0)])
+    joined = summaries.join_class_baseline(summaries.fare_slot_stats(df), summaries.class_baseline_fare(df))
+    via_join = {(r["cab_type"], r["day_of_week"], r["hour_of_day"]): round(r["avg_fare"] / r["baseline_fare"], 3)
+                for r in joined.collect()}
+    profile = {(r["cab_type"], r["day_of_week"], r["hour_of_day"]): float(r["surge_index"])
+               for r in summaries.hourly_fare_profile(df).collect()}
+    assert via_join == profile
+
+
+def test_upsert_key_split_into_matched_and_new(spark):
+    from tripline.operators.merge import conflict_upsert, match_upsert_keys
+
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    source = spark.createDataFrame([("b", 5), ("c", 7)], "k string, v bigint")
+    matched, new = match_upsert_keys(target, source, ["k"])
+    assert [r["k"] for r in matched.collect()] == ["b"] and [r["k"] for r in new.collect()] == ["c"]
+    assert sorted(map(tuple, conflict_upsert(target, source, ["k"]).collect())) == [("a", 1), ("b", 5), ("c", 7)]
