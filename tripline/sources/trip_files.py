@@ -114,11 +114,16 @@ def read_available_sources(
     return out, unreadable
 
 
+# A monthly file's name, found in a path whose file or folder carries it.
+FILE_NAME_IN_PATH = r"([a-z]+_tripdata_\d{4}-\d{2}\.parquet)"
+
+
 def _with_source_file(df: DataFrame) -> DataFrame:
-    """Ensure a ``source_file`` column: the stored one, else the physical file name."""
+    """Ensure a ``source_file`` column: the stored one, else the monthly file name
+    found in each row's file path (the file itself or a folder named after it)."""
     if any(normalize_name(c) == "source_file" for c in df.columns):
         return df
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_IN_PATH, 1))
 
 
 def _source_file_col(df: DataFrame) -> str:
@@ -209,7 +214,10 @@ def build_raw(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> DataFr
         for df in frames[cab_type]:
             picked = df.filter(F.col(_source_file_col(df)).isin(names))
             parts.append(stringify(picked, layout, cab_type))
-    return union_evolving_schemas(parts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def raw_frames(frames: Mapping[str, Sequence[DataFrame]], periods=None) -> dict[str, DataFrame]:

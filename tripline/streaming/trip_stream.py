@@ -43,7 +43,7 @@ from tripline.schemas import (
     PERIOD_COLUMNS,
     ZONE_DEMAND,
 )
-from tripline.sources.trip_files import build_raw, normalize_name
+from tripline.sources.trip_files import build_raw, read_available_sources
 
 # A monthly file's identity, found anywhere in its path (file or folder name).
 FILE_IDENTITY = re.compile(r"(yellow|green|fhv)_tripdata_(\d{4})-(\d{2})\.parquet")
@@ -112,12 +112,12 @@ class TripStream:
             self._refresh_zone_demand(periods)
 
     def _append_raw(self, files, batch_id: int) -> None:
-        frames: dict[str, list[DataFrame]] = {}
+        by_class: dict[str, list[str]] = {}
         for path, m in files:
-            df = self.spark.read.parquet(path)
-            if not any(normalize_name(c) == "source_file" for c in df.columns):
-                df = df.withColumn("source_file", F.lit(m.group(0)))
-            frames.setdefault(m.group(1), []).append(df)
+            by_class.setdefault(m.group(1), []).append(path)
+        frames, unreadable = read_available_sources(self.spark, by_class)
+        if unreadable:
+            raise FileNotFoundError(f"cannot open arriving files: {unreadable}")
         periods = {(int(m.group(2)), int(m.group(3))) for _, m in files}
         raw = build_raw(frames, periods).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         (
