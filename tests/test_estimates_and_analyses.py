@@ -93,3 +93,15 @@ def test_consistency_ranks_steadier_zones_first(zone_demand):
         assert abs(rows[zone]["demand_cv"] - cv) < 1e-9
     order = sorted(cvs, key=lambda z: (cvs[z], z))
     assert [rows[z]["consistency_rank"] for z in order] == list(range(1, len(order) + 1))
+
+
+def test_distinct_bases_agree_with_the_daily_ranking(spark):
+    from conftest import data_dir
+    from tripline.plans import queries
+
+    folder = data_dir("sf0.01")
+    exact = {r[0]: r[1] for r in queries.driver_revenue_rank(spark, folder).groupBy("trip_date").count().collect()}
+    got = {r[0]: r[1] for r in queries.approx_distinct_bases(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for day, n in exact.items():
+        assert got[day] == n if n < 100 else abs(got[day] - n) <= 0.02 * n

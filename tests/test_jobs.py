@@ -172,3 +172,27 @@ def test_source_manifest_expands_parameters(spark):
     assert len(rows) == 4
     assert "/data/trips/green_tripdata_2023-07.parquet" in {r["location"] for r in rows}
     assert source_manifest(spark, "base").count() == 36
+
+
+def test_load_metrics_add_up_and_clean_never_exceeds_raw(spark):
+    from tripline.plans import queries
+
+    rows = queries.load_metrics(spark, data_dir("sf0.01")).collect()
+    raw = {(r.file_year, r.file_month): r.row_count for r in rows if r.table_name == "raw_trips"}
+    clean = {(r.file_year, r.file_month): r.row_count for r in rows if r.table_name == "clean_trips"}
+    assert raw and clean and set(clean) <= set(raw)
+    assert all(clean[p] <= raw[p] for p in clean)
+    assert sum(raw.values()) == queries.raw_rows(spark, data_dir("sf0.01")).count()
+
+
+def test_ensure_tables_keeps_existing_rows_and_is_idempotent(spark):
+    from tripline.schemas import MANAGED_TABLES, ZONE_DEMAND
+
+    wh = Warehouse.fresh(spark, "ensure")
+    wh.adopt(ZONE_DEMAND, f"{data_dir('sf0.001')}/prior_zone_demand.parquet")
+    before = wh.read_spec(ZONE_DEMAND).count()
+    created = [wh.ensure(spec) for spec in MANAGED_TABLES]
+    assert created == [True, False, True, True]
+    assert [wh.ensure(spec) for spec in MANAGED_TABLES] == [False] * 4
+    assert wh.read_spec(ZONE_DEMAND).count() == before > 0
+    assert wh.read_spec(CLEAN_TRIPS).count() == 0
