@@ -1,14 +1,16 @@
-"""Properties checked on generated rows: deduplication and upsert against brute force,
-idempotence, and independence from partitioning and session time zone."""
+"""Properties checked on generated rows: deduplication, upsert and number parsing against
+brute force, idempotence, and independence from partitioning and session time zone."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from conftest import assert_same_rows, data_dir
+from tripline.functions import parse_int
 from tripline.operators import clean as cleaning
 from tripline.operators.merge import merge_upsert
 from tripline.plans import queries
@@ -99,3 +101,17 @@ def test_summaries_do_not_depend_on_session_time_zone(spark):
 def test_summary_counts_reconcile_with_their_trips(spark):
     rows = queries.reconcile_summary_counts(spark, data_dir("sf0.01")).collect()
     assert len(rows) == 3 and all(r["matches"] for r in rows)
+
+
+@SETTINGS
+@given(values=st.lists(st.floats(allow_nan=True, allow_infinity=True, width=64), min_size=1, max_size=30))
+def test_zone_parsing_truncates_like_python(spark, values):
+    texts = [repr(v) if not math.isnan(v) and not math.isinf(v) else str(v) for v in values]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "s string").select(parse_int("s")).collect()]
+    want = []
+    for v in values:
+        if math.isnan(v) or math.isinf(v) or not -(2**31) <= math.trunc(v) < 2**31:
+            want.append(None)
+        else:
+            want.append(math.trunc(v))
+    assert got == want
