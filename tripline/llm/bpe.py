@@ -17,9 +17,10 @@ from tripline.llm.shared import map_text
 
 #: The vocabulary file used by default, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-_CACHED = 300_000
-_TOGETHER = 256  # texts whose new words are learned together
+_CACHED = 500_000
+_TOGETHER = 1024  # texts whose new words are learned together
 _CELLS = 1 << 17  # leaves of the trees that are worked on side by side
+_STRETCH = regex.compile(r"\S+")
 _NEVER = 1 << 62
 _NONE = 0xFFFF
 
@@ -43,7 +44,8 @@ class Codec:
         split = next(p for p in described["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = _byte_letters()
+        self.letter = [self.ids[c] for c in _byte_letters()]
+        self.last_letter = [self.ids[c + self.suffix] for c in _byte_letters()]
         self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -53,37 +55,34 @@ class Codec:
             split = [self._split(text) for text in texts[at : at + _TOGETHER]]
             if len(self.known) > _CACHED:
                 self.known.clear()
-            self.known.update({token: (i,) for token, i in self.special.items()})
             self._learn(set(chain.from_iterable(split)) - self.known.keys())
-            out += [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+            out += [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
         return out
 
     def _split(self, text: str) -> list[str]:
-        """Words of a text, in lower case, and special tokens."""
-        pieces = []
-        for part in self.parts.split(text) if "<|" in text else (text,):
-            if part in self.special:
-                pieces.append(part)
-            else:
-                pieces += self.pieces.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-        return pieces
+        """Stretches without white space, which no token crosses, and special tokens."""
+        parts = self.parts.split(text) if "<|" in text else (text,)
+        return list(chain.from_iterable((p,) if p in self.special else _STRETCH.findall(p) for p in parts))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' own strings, word ends and special tokens included, joined by spaces."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
-    def _learn(self, words: set[str]) -> None:
-        """Add the token ids of new words to `known`, words of like length together."""
-        classes = defaultdict(list)
-        for word in words:
-            letters = [self.letters[b] for b in word.encode()]
-            letters[-1] += self.suffix
-            classes[(len(letters) + 1).bit_length()].append((word, [self.ids[c] for c in letters]))
+    def _learn(self, chunks: set[str]) -> None:
+        """Add the token ids of new stretches to `known`, working on words of like length together."""
+        words = {}
+        for chunk in chunks - self.special.keys():
+            plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+            words[chunk] = self.pieces.findall(plain)
+        classes, ids = defaultdict(list), {}
+        for word in set(chain.from_iterable(words.values())):
+            classes[(len(word.encode()) + 1).bit_length()].append(word)
         for bits, members in classes.items():
             for at in range(0, len(members), max(1, _CELLS >> bits)):
                 part = members[at : at + max(1, _CELLS >> bits)]
-                for (word, _), ids in zip(part, self._merge([ids for _, ids in part], 1 << bits)):
-                    self.known[word] = ids
+                ids.update(zip(part, self._merge(part, 1 << bits)))
+        self.known.update({token: (i,) for token, i in self.special.items()})
+        self.known.update({c: tuple(chain.from_iterable(map(ids.__getitem__, found))) for c, found in words.items()})
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each pair in the table of merges, and whether it is there."""
@@ -91,7 +90,7 @@ class Codec:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return at, self.pairs[at] == wanted
 
-    def _merge(self, words: list[list[int]], size: int) -> list[tuple[int, ...]]:
+    def _merge(self, words: list[str], size: int) -> list[tuple[int, ...]]:
         """Merge each word's leftmost pair of the lowest rank until none is left, many words side by side.
 
         A word has a segment tree with `size` leaves. Leaf i holds rank and
@@ -101,7 +100,9 @@ class Codec:
         """
         count, levels = len(words), size.bit_length() - 1
         parts = np.full((count, size), _NONE)
-        for row, ids in enumerate(words):
+        for row, word in enumerate(words):
+            ids = [self.letter[b] for b in word.encode()]
+            ids[-1] = self.last_letter[word.encode()[-1]]
             parts[row, 1 : len(ids) + 1] = ids
         after = np.tile(np.arange(1, size + 1), (count, 1))
         before = np.tile(np.arange(-1, size - 1), (count, 1))
