@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
@@ -15,9 +16,10 @@ from tripline.llm.shared import WORD, map_text
 PER_CLASS = 2000
 SEGMENTS = 4000
 SEGMENT = 40
-#: Documents, and share of the toxic ones, that a trait of words must mark to label tokens; how pure it must be.
-MIN_DOCUMENTS = 5
+#: What a trait of words needs to label tokens: a share of the toxic documents, enough of them that chance would
+#: hardly put it into these alone (in natural logarithms), and how few clean documents may have it.
 MIN_SHARE = 0.03
+MIN_SURPRISE = 12
 PURITY = 0.9
 
 _OUTER = b".,;:!?\"'()[]{}<>#$%&*|/_-"
@@ -130,10 +132,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         return [sorted({t for w in set(text.split()) for t in traits(w)}) for text in texts]
 
     by_trait = map_text(sample, distinct_traits, "array<string>", ["label"]).select("label", F.explode("out").alias("trait"))
-    toxic = labels.where("label = 1").limit(PER_CLASS).count()
+    clean, toxic = (side.count() for side in drawn)
+    enough = MIN_SURPRISE / math.log((clean + toxic + 1) / max(toxic, 1))
     counts = by_trait.groupBy("trait").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     telling = counts.where(
-        (F.col("toxic") >= max(MIN_DOCUMENTS, MIN_SHARE * toxic)) & (F.col("toxic") >= PURITY * F.col("n"))
+        (F.col("toxic") >= max(enough, MIN_SHARE * toxic)) & (F.col("toxic") >= PURITY * F.col("n"))
     )
     marks = {r.trait for r in telling.select("trait").collect()}
 
