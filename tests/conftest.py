@@ -1,10 +1,7 @@
-"""Shared fixtures: one local Spark session, the test-data folder and DuckDB views."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -14,20 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = (
-    "yellow_trip_records",
-    "green_trip_records",
-    "fhv_trip_records",
-    "prior_zone_demand",
-    "prior_fare_profile",
-    "prior_base_rank",
-)
-
-
-def data_dir(name: str) -> str:
-    """A folder of source tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,57 +29,3 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(folder: str):
-    """A DuckDB connection with every source table of ``folder`` as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def normalize(value):
-    """A comparable form of one value: numbers as floats, times as ISO text."""
-    if value is None or isinstance(value, bool):
-        return value
-    if isinstance(value, (int, float, decimal.Decimal)):
-        return float(value)
-    if isinstance(value, dt.datetime):
-        return value.isoformat(sep=" ")
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    return value
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{v:.6f}"))
-        else:
-            out.append((2, str(v)))
-    return out
-
-
-def _same(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def assert_same_rows(spark_df, expected_rows, ordered: bool = False):
-    """Spark rows equal the expected rows, floats up to 1e-9, as bags unless ``ordered``."""
-    got = [tuple(normalize(v) for v in r) for r in spark_df.collect()]
-    want = [tuple(normalize(v) for v in r) for r in expected_rows]
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    if not ordered:
-        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
-    for g, w in zip(got, want):
-        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), f"{g} != {w}"

@@ -80,8 +80,8 @@ def test_consistency_ranks_steadier_zones_first(zone_demand):
     rows = {r["pickup_zone_id"]: r for r in analytics.zone_demand_consistency(zone_demand).collect()}
     pdf = zone_demand.toPandas()
     cvs = {}
+    days = pd.date_range(pdf.trip_date.min(), pdf.trip_date.max())
     for zone, g in pdf.groupby("pickup_zone_id"):
-        days = pd.date_range(g.trip_date.min(), g.trip_date.max())
         per_hour = []
         for hour, h in g.groupby("hour_of_day"):
             series = pd.Series(0.0, index=days)
@@ -96,7 +96,7 @@ def test_consistency_ranks_steadier_zones_first(zone_demand):
 
 
 def test_distinct_bases_agree_with_the_daily_ranking(spark):
-    from conftest import data_dir
+    from support import data_dir
     from tripline.plans import queries
 
     folder = data_dir("sf0.01")
@@ -105,3 +105,10 @@ def test_distinct_bases_agree_with_the_daily_ranking(spark):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert got[day] == n if n < 100 else abs(got[day] - n) <= 0.02 * n
+
+
+def test_zone_served_once_is_not_the_steadiest(spark):
+    steady = [(1, f"2023-01-{day:02d}", 8, 5) for day in range(1, 30)]
+    rows = spark.createDataFrame([*steady, (2, "2023-01-05", 8, 5)], "pickup_zone_id int, d string, hour_of_day int, trip_count bigint")
+    ranked = analytics.zone_demand_consistency(rows.selectExpr("pickup_zone_id", "date(d) trip_date", "hour_of_day", "trip_count"))
+    assert {r.pickup_zone_id: r.consistency_rank for r in ranked.collect()} == {1: 1, 2: 2}

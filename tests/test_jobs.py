@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from tripline.plans import jobs
 from tripline.plans.tables import Warehouse
 from tripline.schemas import CLEAN_TRIPS, ZONE_DEMAND

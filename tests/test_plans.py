@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from conftest import data_dir
+from support import data_dir
 from tripline.plans import queries
 
 

@@ -9,7 +9,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from tripline.functions import parse_int
 from tripline.operators import clean as cleaning
 from tripline.operators.merge import merge_upsert

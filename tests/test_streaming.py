@@ -7,7 +7,7 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from tripline.operators import clean as cleaning
 from tripline.operators.summaries import zone_demand_trend
 from tripline.sources.trip_files import build_raw, raw_frames, read_class_sources

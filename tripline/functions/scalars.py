@@ -59,7 +59,7 @@ def parse_int(c) -> Column:
 # rendering and re-parsing that text: a stored timestamp always renders as a
 # well-formed local date-time, and a stored number as text that parses back
 # to the same double.
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DoubleType, T.DecimalType)
 
 
 def date_prefix_of(c, dtype: T.DataType) -> Column:

@@ -62,18 +62,17 @@ def zone_demand_consistency(zone_demand: DataFrame) -> DataFrame:
     """Zones ranked by how steady their hourly demand is across dates.
 
     For each zone and hour of day, the coefficient of variation of trips over
-    every date of the zone's span (missing hours count as zero); a zone's
-    score is the mean over its hours. Lower is steadier; rank 1 is the most
+    every date from the first to the last of the whole summary (missing hours
+    count as zero), so that a zone served once is not taken for a steady one;
+    a zone's score is the mean over its hours. Lower is steadier; rank 1 is the most
     consistent zone. The final ranking runs over one row per zone.
     """
     per_hour = zone_demand.groupBy("pickup_zone_id", "hour_of_day").agg(
         F.sum("trip_count").cast("double").alias("s1"),
         F.sum(F.col("trip_count") * F.col("trip_count")).cast("double").alias("s2"),
     )
-    spans = _zone_spans(zone_demand).select(
-        "pickup_zone_id", (F.datediff("last_date", "first_date") + 1).alias("span_days")
-    )
-    stats = per_hour.join(spans, "pickup_zone_id")
+    span = zone_demand.agg(F.datediff(F.max("trip_date"), F.min("trip_date")) + 1).first()[0]
+    stats = per_hour.withColumn("span_days", F.lit(span).cast("int"))
     n = F.col("span_days")
     mean = F.col("s1") / n
     var = F.greatest(F.col("s2") / n - mean * mean, F.lit(0.0))

@@ -60,16 +60,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
     """The target after merging ``source`` by ``key``.
 
     Columns are bound by name and cast to the target's types, so the merged
-    table keeps the target's schema and decimal scales. Stored rows that are
-    exact copies of each other collapse to one (stored keys are unique, so
-    rows sharing a key are copies; deduplicating by key reuses the join's
-    partitioning on the key).
+    table keeps the target's schema and decimal scales. Stored rows
+    whose keys the source lacks stay as they are, repeated keys included, so
+    that a check of the keys can find them.
     """
     key = list(key)
     aligned = source.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
     )
-    kept = target.join(aligned.select(*key), key, "left_anti").dropDuplicates(key)
+    kept = target.join(aligned.select(*key), key, "left_anti")
     return kept.unionByName(aligned)
 
 

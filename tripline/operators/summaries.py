@@ -153,3 +153,33 @@ def driver_revenue_rank(trips: DataFrame) -> DataFrame:
     daily = base_daily_totals(trips)
     w = Window.partitionBy("trip_date").orderBy(F.col("trip_count").desc())
     return daily.withColumn("revenue_rank", F.rank().over(w).cast("int"))
+
+
+def _money(column: str):
+    """A sum of dollars, rounded half away from zero to cents."""
+    return F.round(F.coalesce(F.sum(F.col(column).cast("decimal(28,10)")), F.lit(0)), 2).cast("decimal(18,2)")
+
+
+def monthly_zone_revenue(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone and calendar month; for-hire trips carry no amounts and stay out."""
+    taxis = trips.where(F.col("cab_type").isin("yellow", "green"))
+    month = F.trunc(F.to_date("pickup_at"), "month")
+    return taxis.groupBy("pickup_zone_id", month.alias("trip_month")).agg(
+        F.count("*").alias("trip_count"), _money("total_amount").alias("total_revenue"), _money("fare_amount").alias("fare_revenue")
+    )
+
+
+def peak_revenue_windows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickup zones and hours of the day, all dates pooled, ranked by revenue.
+
+    The ranking runs over at most 24 rows per zone, whatever the number of trips.
+    """
+    taxis = trips.where(F.col("cab_type").isin("yellow", "green"))
+    totals = taxis.groupBy("pickup_zone_id", F.hour("pickup_at").alias("hour_of_day")).agg(
+        F.count("*").alias("trip_count"), _money("total_amount").alias("total_revenue")
+    )
+    names = zones.select(F.col("LocationID").alias("pickup_zone_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone_name"))
+    return totals.join(names, "pickup_zone_id", "left").select(
+        F.col("pickup_zone_id").cast("int").alias("pickup_zone_id"), "hour_of_day", "borough", "zone_name", "trip_count", "total_revenue",
+        F.rank().over(Window.orderBy(F.desc("total_revenue"))).alias("revenue_rank"),
+    )

@@ -175,14 +175,20 @@ def backfill_periods(
 ) -> LoadReport:
     """Replace only the given periods of the stored trip table.
 
-    Periods with raw rows get freshly cleaned rows; periods without keep
-    what the table holds; every other period's files are left untouched.
+    Periods with raw rows get freshly cleaned rows, or none if no row is
+    valid; periods without raw rows keep what the table holds; every other period's files are left untouched.
     """
     periods = normalize_periods(periods)
     warehouse.ensure(CLEAN_TRIPS)
     present = present_periods(raw, periods)
     if present:
-        warehouse.overwrite_partitions(CLEAN_TRIPS.name, clean(raw, present, loaded_at), CLEAN_TRIPS.partitions)
+        fresh = f"{CLEAN_TRIPS.name}_backfill"
+        warehouse.replace(fresh, clean(raw, present, loaded_at), CLEAN_TRIPS.partitions, schema=CLEAN_TRIPS.schema)
+        warehouse.overwrite_partitions(CLEAN_TRIPS.name, warehouse.read(fresh), CLEAN_TRIPS.partitions)
+        filled = {tuple(int(v) for v in p.values()) for p in warehouse.partitions(fresh)}
+        stored = {tuple(int(v) for v in p.values()) for p in warehouse.partitions(CLEAN_TRIPS.name)}
+        emptied = sorted((stored & set(present)) - filled)
+        warehouse.drop_partitions(CLEAN_TRIPS.name, [dict(zip(CLEAN_TRIPS.partitions, p)) for p in emptied])
     written = warehouse.read_spec(CLEAN_TRIPS).filter(period_filter(present or periods))
     return LoadReport(_period_counts(written, CLEAN_TRIPS.name), [])
 

@@ -86,7 +86,12 @@ def skipped_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalize_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each source column maps to its raw column, and which names collide."""
-    frames = {t: spark.read.parquet(_path(source_dir, t)) for t in jobs.SOURCE_TABLES.values()}
+    folded = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        frames = {t: spark.read.parquet(_path(source_dir, t)) for t in jobs.SOURCE_TABLES.values()}
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", folded)
     return spark.createDataFrame(
         trip_files.column_mapping(frames),
         "table_name string, source_column string, column_name string, collides boolean",
@@ -229,19 +234,28 @@ def _seeded_warehouse(spark: SparkSession, source_dir: str, label: str) -> Wareh
 def _refreshed(spark: SparkSession, source_dir: str, label: str):
     """A seeded warehouse after refreshing its summaries from the 2023 trips.
 
-    The trips are computed once and kept (memory, spilling to disk) while the
-    three summaries are derived from them; a lost block is recomputed from
-    the sources.
+    The trips are written once and the three summaries are derived from that
+    table.
     """
     wh = _seeded_warehouse(spark, source_dir, label)
-    t = trips(spark, source_dir).persist()
-    try:
-        report = jobs.refresh_summaries(spark, wh, t).collect()
-    finally:
-        t.unpersist()
+    report = jobs.refresh_summaries(spark, wh, _stored_trips(spark, source_dir, wh)).collect()
     return wh, report
 
 
+def _stored_trips(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+    """The 2023 trips, cleaned once into the warehouse and read back."""
+    wh.replace(CLEAN_TRIPS.name, trips(spark, source_dir), CLEAN_TRIPS.partitions, schema=CLEAN_TRIPS.schema)
+    return wh.read_spec(CLEAN_TRIPS)
+
+
+def _stored_zone_demand(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    """The stored zone demand after merging the fresh one, written once and read back."""
+    wh = Warehouse.fresh(spark, label)
+    fresh = summaries.zone_demand_trend(trips(spark, source_dir))
+    wh.replace(ZONE_DEMAND.name, _merged(spark, source_dir, ZONE_DEMAND, fresh), schema=ZONE_DEMAND.schema)
+    return wh.read_spec(ZONE_DEMAND)
+
+
 def refresh_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the three stored summaries from the 2023 trips; rows per table."""
     _, report = _refreshed(spark, source_dir, "refresh")
@@ -343,7 +357,7 @@ def check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_summary_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summed summary trip counts against the trips each summary covers."""
-    t = trips(spark, source_dir)
+    t = _stored_trips(spark, source_dir, Warehouse.fresh(spark, "reconcile"))
     return quality.reconcile_summary_counts(
         t,
         {
@@ -369,16 +383,22 @@ def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seasonal forecast of hourly trips per zone from the merged zone demand."""
-    t = trips(spark, source_dir)
-    return analytics.demand_forecast(_merged(spark, source_dir, ZONE_DEMAND, summaries.zone_demand_trend(t)))
+    return analytics.demand_forecast(_stored_zone_demand(spark, source_dir, "forecast"))
 
 
 def zone_demand_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zones ranked by how steady their hourly demand is across dates."""
-    t = trips(spark, source_dir)
-    return analytics.zone_demand_consistency(
-        _merged(spark, source_dir, ZONE_DEMAND, summaries.zone_demand_trend(t))
-    )
+    return analytics.zone_demand_consistency(_stored_zone_demand(spark, source_dir, "consistency"))
+
+
+def monthly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare revenue per pickup zone and calendar month."""
+    return summaries.monthly_zone_revenue(trips(spark, source_dir))
+
+
+def peak_revenue_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup zones and hours of the day ranked by revenue, with their names."""
+    return summaries.peak_revenue_windows(trips(spark, source_dir), spark.read.parquet(_path(source_dir, "zone_lookup")))
 
 
 def surge_predictability(spark: SparkSession, source_dir: str) -> DataFrame:

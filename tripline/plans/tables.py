@@ -126,6 +126,8 @@ class Warehouse:
         written = Observation(f"write_{name}")
         df = df.observe(written, F.count(F.lit(1)).alias("rows"))
         location = self.new_location(name)
+        if partitions:
+            df = df.hint("rebalance", *partitions)
         writer = df.write.format("parquet").mode("errorifexists")
         if partitions:
             writer = writer.partitionBy(*partitions)
@@ -175,7 +177,8 @@ class Warehouse:
         target = self.spark.table(table).schema
         ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
         (
-            ordered.write.mode("overwrite")
+            ordered.hint("rebalance", *partitions)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partitions)
             .parquet(self.location(name))
@@ -183,6 +186,15 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(table)
 
+    def drop_partitions(self, name: str, values: Sequence[dict[str, int]]) -> None:
+        """Empty the given partitions of a table; the others keep their files."""
+        table, location = self.qualified(name), self.location(name)
+        for value in values:
+            condition = " AND ".join(f"`{k}` = {int(v)}" for k, v in value.items())
+            part = self.spark.table(table).where(condition).limit(0).drop(*value)
+            part.write.mode("overwrite").parquet(f"{location}/" + "/".join(f"{k}={int(v)}" for k, v in value.items()))
+        self.spark.catalog.refreshTable(table)
+
     def describe(self, names: Sequence[str]) -> list[tuple[str, str, str, int]]:
         """(table, column, type, position) of each listed table, from the catalog."""
         out = []

@@ -80,10 +80,10 @@ def read_available_sources(
 
     All files of a class are first read as one scan with schema merging
     (Spark reads the footers in parallel); files that only add or lack
-    columns share that scan. When the merge fails (a column's type differs
-    between files, or a file cannot be opened), each path's footer is read on
-    its own: unopenable or missing paths are skipped and returned, and the
-    rest are grouped by physical schema, one scan per group.
+    columns share that scan. If that fails, missing and unopenable paths are
+    set aside and returned. If a column's type differs between the others'
+    files, these are grouped by their own schema, one scan per group.
+    Columns whose names collide always fail the load.
 
     Only the open is guarded: a file whose footer reads but whose data pages
     are damaged still fails the job that reads it.
@@ -92,28 +92,50 @@ def read_available_sources(
     unreadable: list[str] = []
     for cab_type, paths in sources.items():
         paths = [paths] if isinstance(paths, str) else list(paths)
-        if not paths:
-            continue
-        try:
-            merged = spark.read.option("mergeSchema", "true").parquet(*paths)
-            check_collisions({cab_type: merged})
-            out[cab_type] = [merged]
-            continue
-        except Exception:
-            pass
-        groups: dict[str, list[str]] = {}
-        for p in paths:
-            try:
-                schema = spark.read.parquet(p).schema
-            except Exception:
-                unreadable.append(p)
+        merged = _merged(spark, paths) if paths else None
+        if merged is None:
+            opened = [p for p in paths if _opens(spark, p)]
+            unreadable += [p for p in paths if p not in opened]
+            if not opened:
                 continue
-            groups.setdefault(schema.json(), []).append(p)
-        if groups:
-            out[cab_type] = [spark.read.parquet(*g) for g in groups.values()]
+            merged = _merged(spark, opened)
+            paths = opened
+        if merged is not None:
+            out[cab_type] = [merged]
+        else:
+            groups: dict[str, list[str]] = {}
+            for file in (f for p in paths for f in spark.read.parquet(p).inputFiles()):
+                groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+            out[cab_type] = [spark.read.parquet(*files) for files in groups.values()]
+        for frame in out[cab_type]:
+            check_collisions({cab_type: frame})
     return out, unreadable
 
 
+def _merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """All files of the paths as one scan, or None if they do not go together."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    except Exception as error:
+        _refuse_collision(error)
+        return None
+
+
+def _opens(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except Exception as error:
+        _refuse_collision(error)
+        return False
+    return True
+
+
+def _refuse_collision(error: Exception) -> None:
+    """Spark does not open files with columns whose names differ only in case; that must not pass as absence."""
+    if "COLUMN_ALREADY_EXISTS" in str(error):
+        raise ColumnCollisionError(f"column names collide after normalizing: {error}") from error
+
+
 # A monthly file's name, found in a path whose file or folder carries it.
 FILE_NAME_IN_PATH = r"([a-z]+_tripdata_\d{4}-\d{2}\.parquet)"
 

@@ -129,6 +129,8 @@ class TripStream:
 
     def _rebuild_trips(self, periods: Sequence[tuple[int, int]]) -> None:
         raw = self._read_raw_periods(periods)
+        if raw is None:
+            return
         trips = clean(raw, periods).select(*CLEAN_TRIPS.schema.fieldNames())
         (
             trips.write.mode("overwrite")
@@ -138,7 +140,9 @@ class TripStream:
         )
 
     def _refresh_zone_demand(self, periods: Sequence[tuple[int, int]]) -> None:
-        trips = self.spark.read.parquet(self.trips_path).filter(period_filter(periods))
+        if not self._exists(self.trips_path):
+            return
+        trips = self.spark.read.schema(CLEAN_TRIPS.schema).parquet(self.trips_path).filter(period_filter(periods))
         partial = zone_hour_totals(trips)
         (
             partial.write.mode("overwrite")
@@ -146,7 +150,7 @@ class TripStream:
             .partitionBy(*PERIOD_COLUMNS)
             .parquet(self.totals_path)
         )
-        totals = self.spark.read.parquet(self.totals_path)
+        totals = self.spark.read.schema(partial.schema).parquet(self.totals_path)
         month = F.date_format("trip_date", "yyyy-MM")
         months = [
             r[0] for r in totals.filter(period_filter(periods)).select(month).distinct().collect()
@@ -165,9 +169,18 @@ class TripStream:
     def _read_raw_table(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.raw_path)
 
-    def _read_raw_periods(self, periods: Sequence[tuple[int, int]]) -> DataFrame:
+    def _exists(self, pattern: str) -> bool:
+        """Whether any file or folder matches; monthly files without rows leave no folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return found is not None and len(found) > 0
+
+    def _read_raw_periods(self, periods: Sequence[tuple[int, int]]) -> DataFrame | None:
         """Raw rows of the given periods only: their partition folders are listed, no others."""
         folders = [f"{self.raw_path}/cab_type=*/file_year={y}/file_month={m}" for y, m in periods]
+        folders = [f for f in folders if self._exists(f)]
+        if not folders:
+            return None
         return (
             self.spark.read.option("mergeSchema", "true")
             .option("basePath", self.raw_path)
