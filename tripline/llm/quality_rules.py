@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.shared import SPACE, cut, let
+from tripline.llm.shared import SPACE, cut, let, stored
 
 #: Words of a window whose repetition within a text counts as repeated text.
 WINDOW = 8
@@ -58,7 +58,7 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             _repeated(hashes).cast("bigint").alias("n_repeat_words"),
             F.size(F.array_distinct(hashes)).alias("n_distinct"),
-            (F.length(text) - without("!+")).alias("n_exclamations"),
+            (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).alias("n_exclamations"),
             without(r"[^\p{Lu}]+").alias("n_capitals"),
             without(r"[^\p{L}]+").alias("n_letters"),
             F.size(lines).alias("n_lines"),
@@ -212,6 +212,5 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `judge` keeps, with all their columns."""
-    measured = measures(F.col("text"))
-    model = fit(measured, docs)
-    return docs.where(let(measured, lambda m: ~base_failed(m) & (posterior(m, model) >= 0.5)))
+    measured, m = stored(docs.select(F.struct("*").alias("row"), measures(F.col("text")).alias("m"))), F.col("m")
+    return measured.where(~base_failed(m) & (posterior(m, fit(m, measured)) >= 0.5)).select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,6 +47,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df`, computed once and kept as a Parquet table in the shared folder: for wide rows of which later steps read parts."""
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def small_side(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """`df` with a hint to broadcast it if it is counted to have at most `most_rows` rows."""
     return F.broadcast(df) if df.count() <= most_rows else df
