@@ -58,6 +58,8 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     files = [yellow_file(landing, 2023, 6, [(t, 20, 5, 10.0), (t, 20, 5, 12.0), (t, 30, 6, 7.0)])]
     files.append(fhv_file(landing, 2023, 7, [("2023-07-04 9:00:00", "B00002"), ("2023-07-04T09:00:00", "B00001"),
                                              ("n/a", "B00003")]))
+    unnamed = landing / "notes.parquet"  # made up: an arriving file whose name tells no class and month
+    pq.write_table(pa.table({"x": [1]}), str(unnamed))
     root = str(tmp_path / "tables")
     first = TripStream(spark, str(landing), root).start(max_files_per_trigger=1)
     first.awaitTermination()
@@ -78,3 +80,4 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     assert_same_rows(stream.zone_demand(), zone_demand_trend(batch_trips).collect())
     june_hour = [r for r in stream.zone_demand().collect() if r["trip_date"] == dt.date(2023, 6, 30)]
     assert [r["trip_count"] for r in june_hour if r["pickup_zone_id"] == 5] == [2]
+    assert [r["path"].rsplit("/", 1)[1] for r in stream.ignored_files().collect()] == ["notes.parquet"]

@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     stream = sub.add_parser("stream", help="process the files in a landing folder and stop")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--root", required=True)
-    stream.add_argument("--max-files-per-trigger", type=int, default=None)
+    stream.add_argument("--max-files-per-trigger", type=int, default=1000)
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession

@@ -274,12 +274,6 @@ def assign_trip_id(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_id", trip_id_digest(*(TRIP_KEY + PERIOD_COLUMNS)))
 
 
-def stamp_loaded_at(trips: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Add ``loaded_at``: one value per write, the current time unless injected."""
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return trips.withColumn("loaded_at", value)
-
-
 def period_filter(periods) -> Column:
     """Rows of the given file periods.
 

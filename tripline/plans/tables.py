@@ -26,11 +26,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for written state.
 
     ``spark.checkpoint.dir`` when the session sets it, else the SQL warehouse
-    folder; both are shared storage on a cluster.
+    folder. On a cluster the warehouse's default, a folder on the driver's own
+    disk, is refused: executors could not see it.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir")
+        by_default = value.startswith("file:") and value.rstrip("/").endswith("/spark-warehouse")
+        if by_default and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir or spark.sql.warehouse.dir to storage that all executors share")
     return value.rstrip("/")
 
 
@@ -109,12 +113,6 @@ class Warehouse:
         """The table in the column order of its spec (partition columns in place)."""
         return self.read(spec.name, spec.schema.fieldNames())
 
-    def key_of(self, name: str) -> tuple[str, ...]:
-        props = {r["key"]: r["value"] for r in self.spark.sql(
-            f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
-        value = props.get("primary_key", "")
-        return tuple(k for k in value.split(",") if k)
-
     def replace(self, name: str, df: DataFrame, partitions: Sequence[str] = (),
                 key: Sequence[str] = (), schema: T.StructType | None = None) -> int:
         """Write ``df`` in full to a fresh folder, then point the table at it.
@@ -194,11 +192,3 @@ class Warehouse:
             part = self.spark.table(table).where(condition).limit(0).drop(*value)
             part.write.mode("overwrite").parquet(f"{location}/" + "/".join(f"{k}={int(v)}" for k, v in value.items()))
         self.spark.catalog.refreshTable(table)
-
-    def describe(self, names: Sequence[str]) -> list[tuple[str, str, str, int]]:
-        """(table, column, type, position) of each listed table, from the catalog."""
-        out = []
-        for name in names:
-            for i, f in enumerate(self.spark.table(self.qualified(name)).schema.fields, start=1):
-                out.append((name, f.name, f.dataType.simpleString().upper(), i))
-        return out

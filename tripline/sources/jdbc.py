@@ -56,9 +56,9 @@ def export_summaries_jdbc(
 ) -> list[tuple[str, str]]:
     """Write merged summary tables to the database, replacing their contents.
 
-    Each merged summary already holds every stored key with its newest
-    measures, so replacing the database table's rows with it is the same as
-    upserting by key. ``names`` maps summary names to database table names.
+    This is not an upsert: rows that only the database holds are lost, and a
+    write that fails leaves its table empty or partly filled until the next
+    one. Use it for tables that nothing else writes to. ``names`` maps summary names to database table names.
     Returns (summary, database table) pairs written.
     """
     written = []

@@ -49,6 +49,8 @@ from tripline.sources.trip_files import build_raw, read_available_sources
 FILE_IDENTITY = re.compile(r"(yellow|green|fhv)_tripdata_(\d{4})-(\d{2})\.parquet")
 
 BATCH_COLUMN = "ingest_batch"
+# Arriving files that one batch takes at most; the others wait for the next.
+FILES_PER_BATCH = 1000
 ZONE_HOUR = ("pickup_zone_id", "trip_date", "hour_of_day")
 PICKUP_MONTH = "pickup_month"
 
@@ -64,6 +66,7 @@ class TripStream:
         self.trips_path = f"{self.root}/clean_trips"
         self.totals_path = f"{self.root}/zone_hour_totals"
         self.summary_path = f"{self.root}/zone_demand_trend"
+        self.ignored_path = f"{self.root}/ignored_files"
         self.checkpoint = f"{self.root}/_checkpoint"
 
     # Stream ------------------------------------------------------------------
@@ -72,7 +75,7 @@ class TripStream:
         self,
         clean_trips: bool = True,
         zone_demand: bool = True,
-        max_files_per_trigger: int | None = None,
+        max_files_per_trigger: int = FILES_PER_BATCH,
         available_now: bool = True,
     ) -> StreamingQuery:
         """Start processing the landing folder; returns the running query.
@@ -85,9 +88,8 @@ class TripStream:
             .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
             .option("pathGlobFilter", "*.parquet")
             .option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", str(max_files_per_trigger))
         )
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         arrivals = reader.load(self.landing).select("path")
 
         def step(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +103,10 @@ class TripStream:
         """One micro-batch: raw append, then the touched periods downstream."""
         paths = sorted(r["path"] for r in batch.collect())
         files = [(p, FILE_IDENTITY.search(p)) for p in paths]
+        ignored = [(p,) for p, m in files if not m]
+        if ignored:
+            names = self.spark.createDataFrame(ignored, "path string")
+            names.write.mode("overwrite").parquet(f"{self.ignored_path}/{BATCH_COLUMN}={batch_id}")
         files = [(p, m) for p, m in files if m]
         if not files:
             return
@@ -204,6 +210,12 @@ class TripStream:
                     order.setdefault(c, None)
         return df.select(*order, *LINEAGE_COLUMNS)
 
+    def ignored_files(self) -> DataFrame:
+        """(path, ingest_batch) of arrived files whose names tell no class and month, so that none of their rows were taken."""
+        if not self._exists(self.ignored_path):
+            return self.spark.createDataFrame([], f"path string, {BATCH_COLUMN} int")
+        return self.spark.read.parquet(self.ignored_path)
+
     def trips(self) -> DataFrame:
         """The trip table maintained by the stream, in layout order."""
         return self.spark.read.parquet(self.trips_path).select(*CLEAN_TRIPS.schema.fieldNames())
@@ -256,7 +268,7 @@ def stream_trip_files(
     spark: SparkSession,
     landing: str,
     root: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     clean_trips: bool = True,
     zone_demand: bool = True,
 ) -> TripStream:
