@@ -72,6 +72,8 @@ def test_rule_measures(docs, none):
         covered = {k + d for k, w in enumerate(windows) if seen.get(w, 1) > 1 for d in range(8)}
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
     assert got[len(got) - 1].n_dup_lines == 1 and not got[0].kept
+    left = quality_rules.keep_good(docs)
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {i for i, r in got.items() if r.kept}
     assert quality_rules.judge(none).count() == 0
 
 
