@@ -6,7 +6,7 @@ import json
 import os
 import unicodedata
 from collections import defaultdict
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ _CACHED = 500_000
 _TOGETHER = 1024  # texts whose new words are learned together
 _CELLS = 1 << 17  # leaves of the trees that are worked on side by side
 _STRETCH = regex.compile(r"\S+")
+_CONTROLS = "\x1c\x1d\x1e\x1f"  # str.split takes these for white space, the vocabulary does not
 _NEVER = 1 << 62
 _NONE = 0xFFFF
 
@@ -44,8 +45,8 @@ class Codec:
         split = next(p for p in described["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letter = [self.ids[c] for c in _byte_letters()]
-        self.last_letter = [self.ids[c + self.suffix] for c in _byte_letters()]
+        self.letter = np.array([self.ids[c] for c in _byte_letters()])
+        self.last_letter = np.array([self.ids[c + self.suffix] for c in _byte_letters()])
         self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -55,14 +56,16 @@ class Codec:
             split = [self._split(text) for text in texts[at : at + _TOGETHER]]
             if len(self.known) > _CACHED:
                 self.known.clear()
-            self._learn(set(chain.from_iterable(split)) - self.known.keys())
+            self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
             out += [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
         return out
 
     def _split(self, text: str) -> list[str]:
         """Stretches without white space, which no token crosses, and special tokens."""
-        parts = self.parts.split(text) if "<|" in text else (text,)
-        return list(chain.from_iterable((p,) if p in self.special else _STRETCH.findall(p) for p in parts))
+        stretches = _STRETCH.findall if any(c in text for c in _CONTROLS) else str.split
+        if "<|" not in text:
+            return stretches(text)
+        return list(chain.from_iterable((p,) if p in self.special else stretches(p) for p in self.parts.split(text)))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' own strings, word ends and special tokens included, joined by spaces."""
@@ -70,10 +73,9 @@ class Codec:
 
     def _learn(self, chunks: set[str]) -> None:
         """Add the token ids of new stretches to `known`, working on words of like length together."""
-        words = {}
-        for chunk in chunks - self.special.keys():
-            plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-            words[chunk] = self.pieces.findall(plain)
+        chunks = list(chunks - self.special.keys())
+        plain = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower().split("\n")
+        words = dict(zip(chunks, map(self.pieces.findall, plain)))
         classes, ids = defaultdict(list), {}
         for word in set(chain.from_iterable(words.values())):
             classes[(len(word.encode()) + 1).bit_length()].append(word)
@@ -82,7 +84,8 @@ class Codec:
                 part = members[at : at + max(1, _CELLS >> bits)]
                 ids.update(zip(part, self._merge(part, 1 << bits)))
         self.known.update({token: (i,) for token, i in self.special.items()})
-        self.known.update({c: tuple(chain.from_iterable(map(ids.__getitem__, found))) for c, found in words.items()})
+        for chunk, found in words.items():
+            self.known[chunk] = ids[found[0]] if len(found) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, found)))
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each pair in the table of merges, and whether it is there."""
@@ -100,10 +103,11 @@ class Codec:
         """
         count, levels = len(words), size.bit_length() - 1
         parts = np.full((count, size), _NONE)
-        for row, word in enumerate(words):
-            ids = [self.letter[b] for b in word.encode()]
-            ids[-1] = self.last_letter[word.encode()[-1]]
-            parts[row, 1 : len(ids) + 1] = ids
+        coded = [word.encode() for word in words]
+        lengths, letters = np.fromiter(map(len, coded), int, count), np.frombuffer(b"".join(coded), np.uint8)
+        place = np.arange(size)
+        parts[(place > 0) & (place <= lengths[:, None])] = self.letter[letters]
+        parts[np.arange(count), lengths] = self.last_letter[letters[np.cumsum(lengths) - 1]]
         after = np.tile(np.arange(1, size + 1), (count, 1))
         before = np.tile(np.arange(-1, size - 1), (count, 1))
         tree = np.full((count, 2 * size), _NEVER)
