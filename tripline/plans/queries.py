@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import analytics, clean as cleaning, quality, reports, sketches, summaries
+from tripline.operators import analytics, clean as cleaning, planning, quality, reports, sketches, summaries
 from tripline.operators.merge import merge_upsert
 from tripline.plans import jobs
 from tripline.plans.tables import Warehouse
@@ -401,6 +401,22 @@ def peak_revenue_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.peak_revenue_windows(trips(spark, source_dir), spark.read.parquet(_path(source_dir, "zone_lookup")))
 
 
+def borough_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand, revenue, fares and surge per pickup borough, class, weekday and hour."""
+    zones = spark.read.parquet(_path(source_dir, "zone_lookup"))
+    return planning.borough_demand_profile(trips(spark, source_dir), zones)
+
+
+def underperforming_bases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trips of for-hire bases in 2023, with the months far below a base's usual number flagged."""
+    return planning.underperforming_bases(summaries.base_daily_totals(trips(spark, source_dir)), DEFAULT_PERIODS)
+
+
+def demand_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gapless hourly series of 2023 per pickup zone, with features for a forecasting model."""
+    return planning.demand_features(zone_demand_trend(spark, source_dir), dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+
+
 def surge_predictability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fare slots ranked by how stable their weekly surge index is."""
     return analytics.surge_predictability(
