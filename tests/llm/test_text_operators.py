@@ -94,7 +94,7 @@ def test_encoding_like_the_library(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library = tokenizers.Tokenizer.from_file(path)
-    extra = docs.select("doc_id", F.concat("text", F.lit(" It's<|endoftext|> ΑΣ 42!")).alias("text"))
+    extra = docs.select("doc_id", F.concat("text", F.lit(" It's<|endoftext|> ΑΣ 42! a\x1cb\x1f")).alias("text"))
     for table in (docs, extra):
         texts = texts_of(table)
         for r in bpe.round_trip(table, bpe.read_vocabulary(path)).collect():
