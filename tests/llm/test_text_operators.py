@@ -90,6 +90,14 @@ def test_chances_sum_to_one(spark, none):
     assert katz.score(train, katz.fit(none)).count() == 4
 
 
+def test_one_uneven_count_keeps_the_discounts(spark):
+    """More counts of 5 than of 4, and the factors still come from the counts of counts."""
+    numbers = {1: 20_000, 2: 2_600, 3: 700, 4: 220, 5: 250, 6: 80, 7: 50, 9: 25, 14: 6, 30: 1}
+    counted = spark.createDataFrame([(c,) for c, n in numbers.items() for _ in range(n)], "c bigint")
+    factors = katz.discounts(counted)
+    assert factors == sorted(factors) and 0 < factors[0] < 0.3 and factors[-1] < 1
+
+
 def test_encoding_like_the_library(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)

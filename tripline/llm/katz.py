@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from statistics import linear_regression
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,16 +30,21 @@ def pairs(docs: DataFrame, keep: list[str]) -> DataFrame:
 def discounts(counted: DataFrame) -> list[float]:
     """Katz's Good-Turing factors for the counts 1 to TRUSTED of `counted` (c).
 
-    Where too few counts are known for them to lie between 0 and 1, a count
-    r is multiplied by r / (r + 1) instead.
+    How many rows have a count r is smoothed first, by a line through the
+    logarithms over all r, as in Simple Good-Turing: one uneven number would
+    else give factors above 1. Only where no line falls steeply enough, as
+    in a few sentences, is a count r multiplied by r / (r + 1) instead.
     """
-    n = dict(counted.where(F.col("c").between(1, TRUSTED + 1)).groupBy("c").count().collect())
-    if all(n.get(r) for r in range(1, TRUSTED + 2)):
-        over = (TRUSTED + 1) * n[TRUSTED + 1] / n[1]
-        found = [((r + 1) * n[r + 1] / n[r] / r - over) / (1 - over) for r in range(1, TRUSTED + 1)] if over < 1 else [0]
-        if all(0 < d < 1 for d in found):
-            return found
-    return [r / (r + 1) for r in range(1, TRUSTED + 1)]
+    n = sorted(counted.groupBy("c").count().collect())
+    r = [c for c, _ in n]
+    if len(n) > 1:
+        # Large counts are sparse: each number is spread over the gap around its count.
+        gaps = [(after - before) / 2 for before, after in zip([0, *r], [*r[1:], 2 * r[-1] - r[-2]])]
+        slope = linear_regression([math.log(c) for c in r], [math.log(m / gap) for (_, m), gap in zip(n, gaps)]).slope
+        if slope < -1:
+            over = (TRUSTED + 1) ** (slope + 1)
+            return [((1 + 1 / c) ** (slope + 1) - over) / (1 - over) for c in range(1, TRUSTED + 1)]
+    return [c / (c + 1) for c in range(1, TRUSTED + 1)]
 
 
 def _kept(count: Column, factors: list[float]) -> Column:
