@@ -155,6 +155,26 @@ def test_changed_numbers_and_names_are_found(spark, docs):
     assert decontamination.contaminated(docs, benchmark).count() == 0
 
 
+def leaking(spark, items, texts):
+    """Which of `texts` hold which of `items`, by their places in the lists."""
+    pages = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    return sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(pages, benchmark).collect())
+
+
+BASKETS = (
+    "last week the old farmer from the village by the river carried heavy baskets to Anna who counted them slowly "
+    "and then sent all of the ripe fruit back to market"
+)
+
+
+def test_slots_outside_the_copied_part_do_not_matter(spark):
+    item = BASKETS + " where Anna sold it"
+    words = item.split()
+    texts = [" ".join(words[:27]) + " before noon while it rained and Bert sat down", " ".join(words[9:]), "so " + " ".join(words[9:])]
+    assert leaking(spark, [item], texts) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_learned_scores(spark):
     """Made-up clean prose against texts with made-up insults, and against shouting."""
     draw = random.Random(5)

@@ -11,7 +11,9 @@ from tripline.llm.shared import SPACE, cut, let, small_side
 WINDOW = 8
 SHARE = 0.5
 
-NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+#: Marks around names, numbers and units, and what stands between two readings.
+NAME, NUMBER, UNIT, BREAK = "\u0001", "\u0002", "\u0003", "\u0005"
+MARKS = NAME + NUMBER + UNIT
 #: Units of measure and currency, as they follow a number.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml cl l s sec min h hr hrs ms kb mb gb tb hz khz mhz w kw kwh v a "
@@ -20,26 +22,35 @@ UNITS = (
 ).split()
 
 _STEPS = (
+    (r"\p{N}+(?:[.,:]\p{N}+)*", f"{NUMBER}$0{NUMBER}"),
+    (rf"({NUMBER}\s)((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2{UNIT}"),
     # A capitalised word inside a sentence, which is after a word or a comma.
-    (r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}\p{M}'’-]*", NAME),
-    (r"\p{N}+(?:[.,:]\p{N}+)*", NUMBER),
-    (rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT),
-    (rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{NUMBER}{UNIT}\x20\x09-\x0D]+", ""),
+    (rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;{NUMBER}{UNIT}] \p{{Lu}})[\p{{L}}\p{{M}}'’-]*", f"{NAME}$0{NAME}"),
+    # Punctuation, but not inside a number.
+    (rf"[^\p{{L}}\p{{M}}\p{{N}}.,:{MARKS}\x20\x09-\x0D]+|[.,:](?!\p{{N}})|(?<!\p{{N}})[.,:]", ""),
 )
 
 
-def template(text: Column) -> Column:
-    """The words of a text in lower case without punctuation, names, numbers and units as typed placeholders."""
+def _readings(text: Column) -> Column:
+    """A text in lower case without punctuation, its slots marked."""
     text = F.coalesce(text, F.lit(""))
-    for pattern, mark in _STEPS:
-        text = F.regexp_replace(text, pattern, mark)
-    return F.filter(F.split(F.lower(text), SPACE), lambda w: w != "")
+    for pattern, marked in _STEPS:
+        text = F.regexp_replace(text, pattern, marked)
+    return F.array(F.lower(text))
 
 
-def _values(text: Column) -> Column:
-    """The original words at the places of `template`'s words."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w.rlike(r"[\p{L}\p{M}\p{N}]"))
-    return F.transform(words, lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
+def _words(reading: Column) -> Column:
+    return F.filter(F.split(reading, SPACE), lambda w: w != "")
+
+
+def _template(reading: Column) -> Column:
+    """The words of a reading, with only a mark for what stands in a slot."""
+    return _words(F.regexp_replace(reading, rf"([{MARKS}])[^{MARKS}\x20\x09-\x0D]+\1", "$1"))
+
+
+def _joined(text: Column) -> Column:
+    """All readings of a text in one."""
+    return F.array_join(_readings(text), f" {BREAK} ")
 
 
 def _windows(words: Column) -> Column:
@@ -59,61 +70,63 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, exact) for documents of `docs` (doc_id, text) that hold items of `benchmark`.
 
     An item is found if at least half its template windows occur in the
-    document in the item's order and the exchanged slots are consistent:
-    every name, number or unit of the item stands for one value throughout.
-    exact tells that no slot was exchanged. Windows of mostly placeholders
-    prove nothing and are left out. Items of fewer than 8 words, and NULL or
-    empty texts on either side, are never found. Repeated rows count once.
+    document in the item's order and the exchanged slots in them are consistent: every name, number
+    or unit of the item stands for one value throughout. exact tells that no
+    slot was exchanged. Windows of mostly placeholders prove nothing and are
+    left out. Items without any other window, such as those of fewer than 8
+    words, and NULL or empty texts on either side, are never found. Repeated
+    rows count once.
     """
     items = cut(
         benchmark.where("text IS NOT NULL")
         .groupBy("text")
         .agg(F.min("item_id").alias("item_id"))
-        .select("item_id", template(F.col("text")).alias("words"), _values(F.col("text")).alias("item_values"))
-    )
-    placeholders = F.filter(
-        F.slice("words", F.col("place") + 1, WINDOW), lambda w: w.rlike(f"[{NAME}{NUMBER}{UNIT}]")
+        .select("item_id", F.explode(_readings(F.col("text"))).alias("reading"))
+        .select("item_id", F.xxhash64("item_id", "reading").alias("key"), "reading", _words(F.col("reading")).alias("item_words"))
     )
+    placeholders = F.filter(F.slice("words", F.col("place") + 1, WINDOW), lambda w: w.rlike(f"[{MARKS}]"))
     wanted = cut(
-        items.select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
+        items.withColumn("words", _template(F.col("reading")))
+        .select("item_id", "key", "words", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
         .where(F.size(placeholders) <= WINDOW // 2)
-        .select("item_id", "place", "window")
+        .select("item_id", "key", "place", "window")
     )
-    sizes = wanted.groupBy("item_id").agg(F.count("*").alias("n"))
-
-    seen = docs.select("doc_id", F.posexplode(_windows(template(F.col("text")))).alias("at", "window"))
-    hits = (
-        seen.join(small_side(wanted), "window")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("start"))
-        .agg(F.count("*").alias("found"))
-    )
-    likely = (
-        hits.join(small_side(sizes), "item_id")
-        .where(F.col("found") >= SHARE * F.col("n"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max_by(F.struct("start", (F.col("found") / F.col("n")).alias("share")), "found").alias("best"))
-        .select("doc_id", "item_id", "best.*")
-    )
-    likely = cut(likely)
-
-    slots = F.filter(
-        F.arrays_zip(
-            "words",
-            "item_values",
-            F.slice("doc_values", F.greatest("start", F.lit(0)) + 1, F.size("words")).alias("doc_values"),
-        ),
-        lambda x: x.words.rlike(f"[{NAME}{NUMBER}{UNIT}]") & x.doc_values.isNotNull(),
-    )
-    pairs = F.array_distinct(F.transform(slots, lambda x: F.struct(x.item_values.alias("item"), x.doc_values.alias("doc"))))
-    values = docs.join(small_side(likely), "doc_id").select(
-        "doc_id", "item_id", "start", "share", _values(F.col("text")).alias("doc_values")
+    sizes = wanted.groupBy("key").agg(F.count("*").alias("n"))
+
+    hit = F.struct("place", (-F.col("at")).alias("back"))
+    likely = cut(
+        docs.select("doc_id", F.posexplode(_windows(_template(_joined(F.col("text"))))).alias("at", "window"))
+        .join(small_side(wanted), "window")
+        .select("doc_id", "key", hit.alias("hit"), (F.col("at") - F.col("place")).alias("start"))
+        .groupBy("doc_id", "key", "start")
+        .agg(F.collect_set("hit").alias("hits"))
+        .join(small_side(sizes), "key")
+        .where(F.size("hits") >= SHARE * F.col("n"))
+        .groupBy("doc_id", "key")
+        .agg(F.max_by(F.struct("n", "hits"), F.size("hits")).alias("best"))
+        .select("doc_id", "key", "best.*")
     )
+
+    def slots(hit: Column) -> Column:
+        item, doc = F.slice("item_words", hit.place + 1, WINDOW), F.slice("doc_words", 1 - hit.back, WINDOW)
+        return F.filter(F.arrays_zip(item.alias("item"), doc.alias("doc")), lambda x: x.item.rlike(f"[{MARKS}]"))
+
+    texts = docs.join(small_side(likely.select("doc_id").distinct()), "doc_id", "left_semi")
     return (
-        values.join(small_side(items), "item_id")
-        .select("doc_id", "item_id", "share", pairs.alias("pairs"))
+        texts.select("doc_id", _words(_joined(F.col("text"))).alias("doc_words"))
+        .join(small_side(likely), "doc_id")
+        .join(small_side(items), "key")
+        .select(
+            "doc_id",
+            "item_id",
+            (F.size("hits") / F.col("n")).alias("share"),
+            F.array_distinct(F.flatten(F.transform("hits", slots))).alias("pairs"),
+        )
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
         .select("doc_id", "item_id", "share", F.forall("pairs", lambda p: p.item == p.doc).alias("exact"))
-        .distinct()
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("share", "exact")).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
 
 
