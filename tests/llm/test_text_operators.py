@@ -175,6 +175,13 @@ def test_slots_outside_the_copied_part_do_not_matter(spark):
     assert leaking(spark, [item], texts) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_every_place_of_a_template_is_checked(spark):
+    """One place has all words but gives two values to one number; the other is consistent and lacks the end."""
+    item = BASKETS.replace("heavy", "12 heavy") + " and sold 12 of them again"
+    mixed, changed = item.replace("12", "5", 1), item.replace("12", "31").removesuffix(" them again")
+    assert leaking(spark, [item], [f"{mixed} . {changed}", f"{changed} . {mixed}", mixed]) == [(0, 0), (1, 0)]
+
+
 def test_learned_scores(spark):
     """Made-up clean prose against texts with made-up insults, and against shouting."""
     draw = random.Random(5)

@@ -102,9 +102,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_set("hit").alias("hits"))
         .join(small_side(sizes), "key")
         .where(F.size("hits") >= SHARE * F.col("n"))
-        .groupBy("doc_id", "key")
-        .agg(F.max_by(F.struct("n", "hits"), F.size("hits")).alias("best"))
-        .select("doc_id", "key", "best.*")
     )
 
     def slots(hit: Column) -> Column:
