@@ -182,6 +182,11 @@ def test_every_place_of_a_template_is_checked(spark):
     assert leaking(spark, [item], [f"{mixed} . {changed}", f"{changed} . {mixed}", mixed]) == [(0, 0), (1, 0)]
 
 
+def test_copies_in_other_case_are_found(spark):
+    item = BASKETS.replace("farmer", "farmer Carl").replace("river", "river Rhine").replace("ripe", "ripe Boskoop")
+    assert leaking(spark, [item], [item.upper(), item.lower(), item.title()]) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_learned_scores(spark):
     """Made-up clean prose against texts with made-up insults, and against shouting."""
     draw = random.Random(5)

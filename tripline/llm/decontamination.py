@@ -32,11 +32,14 @@ _STEPS = (
 
 
 def _readings(text: Column) -> Column:
-    """A text in lower case without punctuation, its slots marked."""
+    """A text in lower case without punctuation, its slots marked: once with names as slots, once as plain words.
+
+    Only the second finds copies in capitals or without any.
+    """
     text = F.coalesce(text, F.lit(""))
     for pattern, marked in _STEPS:
         text = F.regexp_replace(text, pattern, marked)
-    return F.array(F.lower(text))
+    return F.array_distinct(let(F.lower(text), lambda t: F.array(t, F.replace(t, F.lit(NAME), F.lit("")))))
 
 
 def _words(reading: Column) -> Column:
