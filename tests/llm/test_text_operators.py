@@ -187,6 +187,13 @@ def test_copies_in_other_case_are_found(spark):
     assert leaking(spark, [item], [item.upper(), item.lower(), item.title()]) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_values_of_more_words_and_added_words_are_found(spark):
+    texts = [BASKETS.replace("Anna", "Mary Ann"), BASKETS.replace("counted", "then counted"), BASKETS.replace("heavy ", "")]
+    assert leaking(spark, [BASKETS], texts) == [(0, 0), (1, 0), (2, 0)]
+    halves = BASKETS.split()[15:] + BASKETS.split()[:15]
+    assert leaking(spark, [BASKETS], [" ".join(halves)]) == []
+
+
 def test_learned_scores(spark):
     """Made-up clean prose against texts with made-up insults, and against shouting."""
     draw = random.Random(5)

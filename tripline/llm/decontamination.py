@@ -11,8 +11,8 @@ from tripline.llm.shared import SPACE, cut, let, small_side
 WINDOW = 8
 SHARE = 0.5
 
-#: Marks around names, numbers and units, and what stands between two readings.
-NAME, NUMBER, UNIT, BREAK = "\u0001", "\u0002", "\u0003", "\u0005"
+#: Marks around names, numbers and units, and what stands between neighbours of one kind and between two readings.
+NAME, NUMBER, UNIT, NEXT, BREAK = "\u0001", "\u0002", "\u0003", "\u0004", "\u0005"
 MARKS = NAME + NUMBER + UNIT
 #: Units of measure and currency, as they follow a number.
 UNITS = (
@@ -34,12 +34,14 @@ _STEPS = (
 def _readings(text: Column) -> Column:
     """A text in lower case without punctuation, its slots marked: once with names as slots, once as plain words.
 
-    Only the second finds copies in capitals or without any.
+    Only the second finds copies in capitals or without any. Neighbouring
+    slots of one kind become one, so that a name may have any number of words.
     """
     text = F.coalesce(text, F.lit(""))
     for pattern, marked in _STEPS:
         text = F.regexp_replace(text, pattern, marked)
-    return F.array_distinct(let(F.lower(text), lambda t: F.array(t, F.replace(t, F.lit(NAME), F.lit("")))))
+    both = let(F.lower(text), lambda t: F.array(t, F.replace(t, F.lit(NAME), F.lit(""))))
+    return F.array_distinct(F.transform(both, lambda t: F.regexp_replace(t, rf"([{MARKS}]){SPACE}\1", NEXT)))
 
 
 def _words(reading: Column) -> Column:
@@ -69,11 +71,30 @@ def _windows(words: Column) -> Column:
     return let(hashes, lambda h: F.slice(h, 1, F.greatest(F.size(h) - WINDOW + 1, F.lit(0))))
 
 
+def _in_order(hits: Column) -> Column:
+    """The longest row of `hits` (place, back) that rises in the item and in the document, where back is -at."""
+    kind = "array<struct<place:int,back:int>>"
+
+    def add(rows: Column, hit: Column) -> Column:
+        # rows[i] is the row of i + 1 hits that ends first in the document.
+        return let(
+            F.size(F.filter(rows, lambda r: F.element_at(r, -1).back > hit.back)),
+            lambda n: F.concat(
+                F.slice(rows, 1, n),
+                F.array(F.concat(F.coalesce(F.get(rows, n - 1), F.array().cast(kind)), F.array(hit))),
+                F.slice(rows, n + 2, F.size(rows)),
+            ).cast(f"array<{kind}>"),
+        )
+
+    return F.element_at(F.aggregate(F.array_sort(hits), F.array().cast(f"array<{kind}>"), add), -1)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, exact) for documents of `docs` (doc_id, text) that hold items of `benchmark`.
 
     An item is found if at least half its template windows occur in the
-    document in the item's order and the exchanged slots in them are consistent: every name, number
+    document in the item's order, with at most a few words put in or left
+    out, and the exchanged slots in them are consistent: every name, number
     or unit of the item stands for one value throughout. exact tells that no
     slot was exchanged. Windows of mostly placeholders prove nothing and are
     left out. Items without any other window, such as those of fewer than 8
@@ -92,18 +113,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items.withColumn("words", _template(F.col("reading")))
         .select("item_id", "key", "words", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
         .where(F.size(placeholders) <= WINDOW // 2)
-        .select("item_id", "key", "place", "window")
+        .select("item_id", "key", "place", "window", F.least(F.size("words"), F.lit(2 * WINDOW)).alias("reach"))
     )
     sizes = wanted.groupBy("key").agg(F.count("*").alias("n"))
 
+    # Hits are gathered by their exact start, and by stretches of starts, which overlap, for copies with words put in or left out.
+    start, reach = F.col("at") - F.col("place"), F.col("reach")
+    stretches = [F.lit(0), start], [F.lit(1), F.floor(start / reach)], [F.lit(2), F.floor(start / reach + 0.5)]
+    stretch = F.array(*(F.struct(kind.alias("kind"), number.cast("int").alias("number")) for kind, number in stretches))
     hit = F.struct("place", (-F.col("at")).alias("back"))
     likely = cut(
         docs.select("doc_id", F.posexplode(_windows(_template(_joined(F.col("text"))))).alias("at", "window"))
         .join(small_side(wanted), "window")
-        .select("doc_id", "key", hit.alias("hit"), (F.col("at") - F.col("place")).alias("start"))
-        .groupBy("doc_id", "key", "start")
-        .agg(F.collect_set("hit").alias("hits"))
+        .select("doc_id", "key", hit.alias("hit"), start.alias("start"), F.explode(stretch).alias("stretch"))
+        .groupBy("doc_id", "key", "stretch")
+        .agg(F.collect_set("hit").alias("hits"), (F.min("start") == F.max("start")).alias("even"))
+        .where("stretch.kind = 0 OR NOT even")
         .join(small_side(sizes), "key")
+        .where(F.size(F.array_distinct("hits.place")) >= SHARE * F.col("n"))
+        .select("doc_id", "key", "n", F.when(F.col("even"), F.col("hits")).otherwise(_in_order(F.col("hits"))).alias("hits"))
         .where(F.size("hits") >= SHARE * F.col("n"))
     )
 
