@@ -194,6 +194,12 @@ def test_values_of_more_words_and_added_words_are_found(spark):
     assert leaking(spark, [BASKETS], [" ".join(halves)]) == []
 
 
+def test_items_without_a_telling_window_are_found_word_for_word(spark):
+    items = ["What is the capital of Peru?", "Add 3 cm , Bo 4 kg , Al 5 km , Cy 6 mg , Di 7 ml , Ed 8 s", "?!"]
+    texts = [f"He asked: {items[0]} Lima.", f"so {items[1]} now", "what is the capital of Chile", items[1].replace("7", "9"), "", None]
+    assert leaking(spark, items, texts) == [(0, 0), (1, 1)]
+
+
 def test_learned_scores(spark):
     """Made-up clean prose against texts with made-up insults, and against shouting."""
     draw = random.Random(5)

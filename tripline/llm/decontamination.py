@@ -98,8 +98,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     or unit of the item stands for one value throughout. exact tells that no
     slot was exchanged. Windows of mostly placeholders prove nothing and are
     left out. Items without any other window, such as those of fewer than 8
-    words, and NULL or empty texts on either side, are never found. Repeated
-    rows count once.
+    words, are found where all their words stand unchanged. NULL or empty
+    texts on either side are never found. Repeated rows count once.
     """
     items = cut(
         benchmark.where("text IS NOT NULL")
@@ -140,7 +140,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.filter(F.arrays_zip(item.alias("item"), doc.alias("doc")), lambda x: x.item.rlike(f"[{MARKS}]"))
 
     texts = docs.join(small_side(likely.select("doc_id").distinct()), "doc_id", "left_semi")
-    return (
+    found = (
         texts.select("doc_id", _words(_joined(F.col("text"))).alias("doc_words"))
         .join(small_side(likely), "doc_id")
         .join(small_side(items), "key")
@@ -156,6 +156,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("share", "exact")).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
+    return found.unionByName(_whole(docs, items.join(wanted, "item_id", "left_anti")))
+
+
+def _whole(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The result for `items` (item_id, reading) that documents must hold word for word."""
+
+    def hashes(reading: Column) -> Column:
+        return F.transform(_words(F.translate(reading, NEXT + MARKS, " ")), lambda w: F.xxhash64(w))
+
+    items = items.select("item_id", hashes(F.col("reading")).alias("words")).where(F.size("words") > 0)
+    wanted = cut(items.select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("row")).distinct())
+    lengths = F.lit([n for n, in wanted.select("n").distinct().collect()]).cast("array<int>")
+    # The rows at a text's end are shorter, which does no harm: the text holds them too.
+    rows = let(
+        hashes(_readings(F.col("text"))[0]),
+        lambda h: F.flatten(F.transform(lengths, lambda n: F.transform(h, lambda _, i: F.xxhash64(F.slice(h, i + 1, n))))),
+    )
+    if wanted.isEmpty():
+        docs = docs.limit(0)
+    return (
+        docs.select("doc_id", F.explode(F.array_distinct(rows)).alias("row"))
+        .join(small_side(wanted), "row")
+        .select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("exact"))
+        .distinct()
+    )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
