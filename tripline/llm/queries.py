@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm import (
-    bpe, decontamination, html_text, katz, quality_neighbours, quality_rules, sharding, simhash, toxicity, url_filter,
+    bpe, decontamination, html_text, katz, packing, quality_neighbours, quality_rules, sharding, simhash, toxicity, url_filter,
+    whitening,
 )
 from tripline.llm.shared import bucket_of, read
 
@@ -99,3 +102,14 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and the place in it for every piece of every document."""
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(read(spark, folder, "documents"), vocabulary)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the 32 leading components of all of them."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
