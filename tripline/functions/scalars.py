@@ -21,6 +21,10 @@ DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?)?$"
 
 
+# A number in decimal or scientific notation. A cast alone would also take '12d' or '0x1p3'.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,8 +46,8 @@ def parse_timestamp(c) -> Column:
 
 
 def parse_measure(c) -> Column:
-    """Text to double; malformed text, NaN and infinities give NULL."""
-    value = _col(c).try_cast("double")
+    """Text to double; text that is no decimal number, NaN and infinities give NULL."""
+    value = F.when(_col(c).rlike(DECIMAL_NUMBER), _col(c).try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
@@ -132,10 +136,10 @@ def round_half_up(c, scale: int, precision: int = 18) -> Column:
     """Round half away from zero to ``scale`` decimals, as ``DECIMAL(precision, scale)``.
 
     The value is first fixed to 10 decimals, so binary floating-point noise
-    (1.00499999... for 1.005) cannot flip a tie.
+    (1.00499999... for 1.005) cannot flip a tie. NULL if the type is too small.
     """
     fixed = _col(c).try_cast("decimal(38,10)")
-    return F.round(fixed, scale).cast(f"decimal({precision},{scale})")
+    return F.round(fixed, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def null_defaults(c, default) -> Column:

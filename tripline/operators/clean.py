@@ -39,12 +39,11 @@ from tripline.schemas import (
 )
 
 
-def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
-    """Map one class's raw rows to the trip layout.
+def read_values(raw: DataFrame, layout: ClassLayout) -> tuple[dict[str, Column], Column, Column]:
+    """How one class's raw columns give the trip layout, and two row tests.
 
-    Keeps rows whose two time texts start with a date; for classes with
-    measures, also keeps only rows whose fare, distance and total exceed 0.
-    No window, chronology, duration or zone test happens here.
+    The tests are whether both times begin with a date, and whether fare,
+    distance and total exceed 0 (always true for a class without measures).
 
     Raw columns are normally text. A frame may also keep a source column's
     own type (a stored timestamp or number); it is then treated exactly as
@@ -59,31 +58,16 @@ def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
         return F.lit(None).cast("string"), text
 
     pickup, dropoff = column(layout.pickup), column(layout.dropoff)
-    keep = (F.col("cab_type") == layout.name) & date_prefix_of(*pickup) & date_prefix_of(*dropoff)
+    dated = date_prefix_of(*pickup) & date_prefix_of(*dropoff)
     pickup_at, dropoff_at = timestamp_of(*pickup), timestamp_of(*dropoff)
-    null_double, null_int = F.lit(None).cast("double"), F.lit(None).cast("int")
+    measures = dict.fromkeys(("trip_distance", "fare_amount", "tip_amount", "total_amount", "passenger_count"), F.lit(None))
+    base, paid = column("dispatching_base_num")[0].cast("string"), F.lit(True)
     if layout.measures:
-        measures = {
-            "trip_distance": measure_of(*column("trip_distance")),
-            "fare_amount": measure_of(*column("fare_amount")),
-            "tip_amount": measure_of(*column("tip_amount")),
-            "total_amount": measure_of(*column("total_amount")),
-            "passenger_count": int_of(*column("passenger_count")),
-        }
-        base = F.lit(None).cast("string")
-        positive = (
-            (measures["fare_amount"] > 0) & (measures["trip_distance"] > 0) & (measures["total_amount"] > 0)
+        measures = {m: (int_of if m == "passenger_count" else measure_of)(*column(m)) for m in measures}
+        base = F.lit(None)
+        paid = F.coalesce(
+            (measures["fare_amount"] > 0) & (measures["trip_distance"] > 0) & (measures["total_amount"] > 0), F.lit(False)
         )
-        keep = keep & F.coalesce(positive, F.lit(False))
-    else:
-        measures = {
-            "trip_distance": null_double,
-            "fare_amount": null_double,
-            "tip_amount": null_double,
-            "total_amount": null_double,
-            "passenger_count": null_int,
-        }
-        base = column("dispatching_base_num")[0].cast("string")
     values = {
         "cab_type": F.lit(layout.name),
         "pickup_at": pickup_at,
@@ -97,9 +81,19 @@ def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
         "file_month": F.col("file_month"),
         "vendor_id": column("vendorid")[0].cast("string"),
     }
-    return raw.filter(keep).select(
-        *[values[f.name].cast(f.dataType).alias(f.name) for f in TRIP_FIELDS.fields]
-    )
+    return {f.name: values[f.name].cast(f.dataType) for f in TRIP_FIELDS.fields}, dated, paid
+
+
+def conform_class(raw: DataFrame, layout: ClassLayout) -> DataFrame:
+    """Map one class's raw rows to the trip layout.
+
+    Keeps rows whose two time texts start with a date; for classes with
+    measures, also keeps only rows whose fare, distance and total exceed 0.
+    No window, chronology, duration or zone test happens here.
+    """
+    values, dated, paid = read_values(raw, layout)
+    keep = (F.col("cab_type") == layout.name) & dated
+    return raw.filter(keep & paid if layout.measures else keep).select(*[v.alias(k) for k, v in values.items()])
 
 
 def _rows_of(raw, cab_type: str) -> DataFrame:

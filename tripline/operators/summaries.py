@@ -9,7 +9,9 @@ sums and counts instead of a second pass over the trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions import (
@@ -20,7 +22,7 @@ from tripline.functions import (
     round_half_up,
     trip_date,
 )
-from tripline.schemas import METERED_CLASSES
+from tripline.schemas import METERED_CLASSES, PERIOD_COLUMNS, ZONE_DEMAND
 
 SLOT_KEY = ("cab_type", "day_of_week", "hour_of_day")
 
@@ -30,37 +32,99 @@ def summary_input(trips: DataFrame, classes, required: str) -> DataFrame:
     return trips.filter(F.col("cab_type").isin(list(classes)) & F.col(required).isNotNull())
 
 
+# Amounts are added as decimals, so that no sum, and no rounded mean, depends on the order of the rows.
+# An amount of a trillion or more does not fit and counts as missing.
+EXACT = "decimal(28,16)"
+
+
+def _tip_share() -> Column:
+    return F.when(F.col("tip_amount").isNotNull(), guarded_ratio("tip_amount", "fare_amount"))
+
+
+def _with_fare(column: str) -> Column:
+    return F.when(F.col("fare_amount").isNotNull(), F.col(column))
+
+
+def _measured() -> dict[str, Column]:
+    """What the summaries take means of, per trip."""
+    return {
+        "fare": F.col("fare_amount"),
+        "distance": F.col("trip_distance"),
+        "tip_share": _tip_share(),
+        "tip": _with_fare("tip_amount"),
+        "duration": _with_fare("trip_duration_min"),
+        "total": F.col("total_amount"),
+    }
+
+
+def _sums(measures: Sequence[str]) -> list[Column]:
+    """Trips, and the sum and count of each measure, over trips."""
+    out = [F.count(F.lit(1)).alias("trip_count")]
+    for m in measures:
+        value = _measured()[m].try_cast(EXACT)
+        out += [F.sum(value).alias(f"{m}_sum"), F.count(value).alias(f"{m}_n")]
+    return out
+
+
+def _rolled_up(measures: Sequence[str]) -> list[Column]:
+    """What ``_sums`` gives, from rows that already hold such sums."""
+    columns = ["trip_count"] + [f"{m}_{part}" for m in measures for part in ("sum", "n")]
+    return [F.sum(c).alias(c) for c in columns]
+
+
+def _mean(measure: str) -> Column:
+    """The mean to 16 decimals, NULL without values."""
+    return F.try_divide(F.col(f"{measure}_sum"), F.col(f"{measure}_n"))
+
+
+def trip_totals(trips: DataFrame) -> DataFrame:
+    """Exact partial sums from which all three summaries can be rolled up, in one pass over the trips.
+
+    One row per file period, class, date and, for yellow and green, pickup
+    zone and hour or, for for-hire vehicles, dispatching base. Everything is
+    added up before the shuffle, so a busy base or zone sends one row per task.
+    """
+    metered = F.col("cab_type").isin(list(METERED_CLASSES))
+    return trips.groupBy(
+        *PERIOD_COLUMNS,
+        "cab_type",
+        trip_date("pickup_at").alias("trip_date"),
+        F.when(metered, F.col("pickup_zone_id")).alias("pickup_zone_id"),
+        F.when(metered, hour_of_day("pickup_at")).alias("hour_of_day"),
+        F.when(~metered, F.col("dispatching_base_num")).alias("dispatching_base_num"),
+    ).agg(*_sums(list(_measured())))
+
+
+ZONE_MEASURES = ("fare", "distance", "tip_share")
+SLOT_MEASURES = ("fare", "tip", "duration")
+
+
+def _zone_demand(summed: DataFrame) -> DataFrame:
+    return summed.select(
+        *ZONE_DEMAND.key,
+        "trip_count",
+        round_half_up(_mean("fare"), 2, 10).alias("avg_fare"),
+        round_half_up(_mean("distance"), 2, 10).alias("avg_distance"),
+        round_half_up(_mean("tip_share"), 4, 10).alias("avg_tip_pct"),
+    )
+
+
 def zone_demand_trend(trips: DataFrame) -> DataFrame:
     """Hourly demand per pickup zone and date, yellow and green pooled.
 
     trip_count, avg_fare and avg_distance (2 dp) and avg_tip_pct, the mean of
     per-trip tip/fare over trips with a positive fare and a tip (4 dp).
-    Hours without trips have no row.
+    Hours without trips have no row. A mean of 100 million or more is NULL.
     """
     rows = summary_input(trips, METERED_CLASSES, "pickup_zone_id")
-    ratio = F.when(F.col("tip_amount").isNotNull(), guarded_ratio("tip_amount", "fare_amount"))
-    return (
-        rows.groupBy(
-            F.col("pickup_zone_id"),
-            trip_date("pickup_at").alias("trip_date"),
-            hour_of_day("pickup_at").alias("hour_of_day"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.avg("fare_amount").alias("_fare"),
-            F.avg("trip_distance").alias("_distance"),
-            F.avg(ratio).alias("_tip_pct"),
-        )
-        .select(
-            "pickup_zone_id",
-            "trip_date",
-            "hour_of_day",
-            "trip_count",
-            round_half_up("_fare", 2, 10).alias("avg_fare"),
-            round_half_up("_distance", 2, 10).alias("avg_distance"),
-            round_half_up("_tip_pct", 4, 10).alias("avg_tip_pct"),
-        )
-    )
+    key = (F.col("pickup_zone_id"), trip_date("pickup_at").alias("trip_date"), hour_of_day("pickup_at").alias("hour_of_day"))
+    return _zone_demand(rows.groupBy(*key).agg(*_sums(ZONE_MEASURES)))
+
+
+def zone_demand_from_totals(totals: DataFrame) -> DataFrame:
+    """``zone_demand_trend`` from ``trip_totals``."""
+    rows = summary_input(totals, METERED_CLASSES, "pickup_zone_id")
+    return _zone_demand(rows.groupBy(*ZONE_DEMAND.key).agg(*_rolled_up(ZONE_MEASURES)))
 
 
 def _slot_sums(trips: DataFrame) -> DataFrame:
@@ -70,26 +134,24 @@ def _slot_sums(trips: DataFrame) -> DataFrame:
         "cab_type",
         day_of_week("pickup_at").alias("day_of_week"),
         hour_of_day("pickup_at").alias("hour_of_day"),
-    ).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("tip_amount").alias("avg_tip_amount"),
-        F.avg("trip_duration_min").alias("avg_duration_min"),
-    )
+    ).agg(*_sums(SLOT_MEASURES))
 
 
 def fare_slot_stats(trips: DataFrame) -> DataFrame:
     """Trip count and unrounded mean fare, tip and duration per class, weekday and hour."""
     return _slot_sums(trips).select(
-        *SLOT_KEY, "trip_count", "avg_fare", "avg_tip_amount", "avg_duration_min"
+        *SLOT_KEY,
+        "trip_count",
+        _mean("fare").cast("double").alias("avg_fare"),
+        _mean("tip").cast("double").alias("avg_tip_amount"),
+        _mean("duration").cast("double").alias("avg_duration_min"),
     )
 
 
 def class_baseline_fare(trips: DataFrame) -> DataFrame:
     """Mean fare per class over all its trips, each trip weighing the same."""
-    rows = summary_input(trips, METERED_CLASSES, "fare_amount")
-    return rows.groupBy("cab_type").agg(F.avg("fare_amount").alias("baseline_fare"))
+    summed = summary_input(trips, METERED_CLASSES, "fare_amount").groupBy("cab_type").agg(*_sums(["fare"]))
+    return summed.select("cab_type", _mean("fare").cast("double").alias("baseline_fare"))
 
 
 def join_class_baseline(slots: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -97,6 +159,19 @@ def join_class_baseline(slots: DataFrame, baseline: DataFrame) -> DataFrame:
     return slots.join(F.broadcast(baseline), "cab_type", "inner")
 
 
+def _fare_profile(slots: DataFrame) -> DataFrame:
+    per_class = Window.partitionBy("cab_type")
+    baseline = F.try_divide(F.sum("fare_sum").over(per_class), F.sum("fare_n").over(per_class)).cast("double")
+    return slots.select(
+        *SLOT_KEY,
+        "trip_count",
+        round_half_up(_mean("fare"), 2).alias("avg_fare"),
+        round_half_up(_mean("tip"), 2).alias("avg_tip_amount"),
+        round_half_up(_mean("duration"), 1).alias("avg_duration_min"),
+        round_half_up(guarded_ratio_nonzero(_mean("fare").cast("double"), baseline), 3).alias("surge_index"),
+    )
+
+
 def hourly_fare_profile(trips: DataFrame) -> DataFrame:
     """Fare, tip, duration and surge index per class, weekday and hour.
 
@@ -104,17 +179,16 @@ def hourly_fare_profile(trips: DataFrame) -> DataFrame:
     the baseline is 0. The baseline is the trip-weighted class mean, derived
     here from the slot sums (at most 336 rows) rather than a second scan.
     """
-    slots = _slot_sums(trips)
-    per_class = Window.partitionBy("cab_type")
-    baseline = F.sum("fare_sum").over(per_class) / F.sum("trip_count").over(per_class)
-    return slots.select(
-        *SLOT_KEY,
-        "trip_count",
-        round_half_up("avg_fare", 2).alias("avg_fare"),
-        round_half_up("avg_tip_amount", 2).alias("avg_tip_amount"),
-        round_half_up("avg_duration_min", 1).alias("avg_duration_min"),
-        round_half_up(guarded_ratio_nonzero("avg_fare", baseline), 3).alias("surge_index"),
+    return _fare_profile(_slot_sums(trips))
+
+
+def fare_profile_from_totals(totals: DataFrame) -> DataFrame:
+    """``hourly_fare_profile`` from ``trip_totals``; trips without a fare don't count."""
+    rows = totals.where(F.col("cab_type").isin(list(METERED_CLASSES)) & (F.col("fare_n") > 0))
+    slots = rows.withColumn("trip_count", F.col("fare_n")).groupBy(
+        "cab_type", day_of_week("trip_date").alias("day_of_week"), "hour_of_day"
     )
+    return _fare_profile(slots.agg(*_rolled_up(SLOT_MEASURES)))
 
 
 def guarded_ratio_nonzero(num, den):
@@ -124,24 +198,25 @@ def guarded_ratio_nonzero(num, den):
     return F.when(den != 0, F.try_divide(num, den))
 
 
+def _base_days(summed: DataFrame) -> DataFrame:
+    return summed.select(
+        "dispatching_base_num",
+        "trip_date",
+        "trip_count",
+        round_half_up(null_defaults("total_sum", 0), 2).alias("total_revenue"),
+        round_half_up(null_defaults(_mean("total"), 0), 2).alias("avg_fare"),
+    )
+
+
 def base_daily_totals(trips: DataFrame) -> DataFrame:
     """Per for-hire base and date: trips, revenue and mean total, NULL sums as 0."""
-    rows = trips.filter((F.col("cab_type") == "fhv") & F.col("dispatching_base_num").isNotNull())
-    return (
-        rows.groupBy("dispatching_base_num", trip_date("pickup_at").alias("trip_date"))
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.sum("total_amount").alias("_sum"),
-            F.avg("total_amount").alias("_avg"),
-        )
-        .select(
-            "dispatching_base_num",
-            "trip_date",
-            "trip_count",
-            round_half_up(null_defaults("_sum", 0.0), 2).alias("total_revenue"),
-            round_half_up(null_defaults("_avg", 0.0), 2).alias("avg_fare"),
-        )
-    )
+    rows = summary_input(trips, ("fhv",), "dispatching_base_num")
+    return _base_days(rows.groupBy("dispatching_base_num", trip_date("pickup_at").alias("trip_date")).agg(*_sums(["total"])))
+
+
+def _ranked(daily: DataFrame) -> DataFrame:
+    w = Window.partitionBy("trip_date").orderBy(F.col("trip_count").desc())
+    return daily.withColumn("revenue_rank", F.rank().over(w).cast("int"))
 
 
 def driver_revenue_rank(trips: DataFrame) -> DataFrame:
@@ -150,14 +225,18 @@ def driver_revenue_rank(trips: DataFrame) -> DataFrame:
     The window runs over the aggregated rows, one per base and date, so each
     date's partition holds at most the number of bases.
     """
-    daily = base_daily_totals(trips)
-    w = Window.partitionBy("trip_date").orderBy(F.col("trip_count").desc())
-    return daily.withColumn("revenue_rank", F.rank().over(w).cast("int"))
+    return _ranked(base_daily_totals(trips))
+
+
+def base_rank_from_totals(totals: DataFrame) -> DataFrame:
+    """``driver_revenue_rank`` from ``trip_totals``."""
+    rows = summary_input(totals, ("fhv",), "dispatching_base_num")
+    return _ranked(_base_days(rows.groupBy("dispatching_base_num", "trip_date").agg(*_rolled_up(["total"]))))
 
 
 def _money(column: str):
-    """A sum of dollars, rounded half away from zero to cents."""
-    return F.round(F.coalesce(F.sum(F.col(column).cast("decimal(28,10)")), F.lit(0)), 2).cast("decimal(18,2)")
+    """A sum of dollars, rounded half away from zero to cents; NULL if 16 digits before the point don't hold it."""
+    return round_half_up(F.coalesce(F.sum(F.col(column).try_cast(EXACT)), F.lit(0)), 2)
 
 
 def monthly_zone_revenue(trips: DataFrame) -> DataFrame:

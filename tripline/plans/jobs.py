@@ -18,7 +18,13 @@ from pyspark.sql import types as T
 
 from tripline.operators.clean import clean, period_filter
 from tripline.operators.merge import check_source_keys, merge_upsert
-from tripline.operators.summaries import driver_revenue_rank, hourly_fare_profile, zone_demand_trend
+from tripline.operators.rejects import KEPT, outcomes
+from tripline.operators.summaries import (
+    base_rank_from_totals,
+    fare_profile_from_totals,
+    trip_totals,
+    zone_demand_from_totals,
+)
 from tripline.plans.tables import Warehouse
 from tripline.schemas import (
     BASE_RANK,
@@ -26,6 +32,7 @@ from tripline.schemas import (
     CLEAN_TRIPS,
     FARE_PROFILE,
     LINEAGE_COLUMNS,
+    MONTH,
     PERIOD_COLUMNS,
     SUMMARY_TABLES,
     ZONE_DEMAND,
@@ -160,8 +167,7 @@ def write_clean_trips(
         warehouse.ensure(CLEAN_TRIPS)
         return LoadReport(spark.createDataFrame([], METRICS_SCHEMA), [("all", y, m) for y, m in skipped])
     trips = clean(raw, present, loaded_at)
-    written = warehouse.replace(CLEAN_TRIPS.name, trips, partitions=CLEAN_TRIPS.partitions,
-                                schema=CLEAN_TRIPS.schema)
+    written = warehouse.replace_spec(CLEAN_TRIPS, trips)
     rows = _period_counts(warehouse.read_spec(CLEAN_TRIPS), CLEAN_TRIPS.name)
     return LoadReport(rows, [("all", y, m) for y, m in skipped], (), written)
 
@@ -173,33 +179,54 @@ def backfill_periods(
     periods,
     loaded_at: dt.datetime | None = None,
 ) -> LoadReport:
-    """Replace only the given periods of the stored trip table.
+    """Replace only the given periods of the stored trip table, all at once.
 
     Periods with raw rows get freshly cleaned rows, or none if no row is
-    valid; periods without raw rows keep what the table holds; every other period's files are left untouched.
+    valid; periods without raw rows keep what the table holds. Every other
+    period's files stay as they are, and a run that stops early leaves all
+    periods as they were.
     """
     periods = normalize_periods(periods)
     warehouse.ensure(CLEAN_TRIPS)
     present = present_periods(raw, periods)
     if present:
-        fresh = f"{CLEAN_TRIPS.name}_backfill"
-        warehouse.replace(fresh, clean(raw, present, loaded_at), CLEAN_TRIPS.partitions, schema=CLEAN_TRIPS.schema)
-        warehouse.overwrite_partitions(CLEAN_TRIPS.name, warehouse.read(fresh), CLEAN_TRIPS.partitions)
-        filled = {tuple(int(v) for v in p.values()) for p in warehouse.partitions(fresh)}
-        stored = {tuple(int(v) for v in p.values()) for p in warehouse.partitions(CLEAN_TRIPS.name)}
-        emptied = sorted((stored & set(present)) - filled)
-        warehouse.drop_partitions(CLEAN_TRIPS.name, [dict(zip(CLEAN_TRIPS.partitions, p)) for p in emptied])
+        replaced = [dict(zip(CLEAN_TRIPS.partitions, p)) for p in present]
+        warehouse.replace_spec(CLEAN_TRIPS, clean(raw, present, loaded_at), only=replaced)
     written = warehouse.read_spec(CLEAN_TRIPS).filter(period_filter(present or periods))
     return LoadReport(_period_counts(written, CLEAN_TRIPS.name), [])
 
 
+#: Raw rows that cleaning leaves out, as text, with their outcome.
+QUARANTINE_TABLE = "rejected_trips"
+
+
+def quarantine_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Write the rows of ``raw`` that don't become trips to the quarantine table; counts of all outcomes.
+
+    Returns cab_type, file_year, file_month, outcome and row_count. Kept rows
+    are what the quarantined ones leave of all, so the counts add up.
+    """
+    rejected = outcomes(raw).where(F.col("outcome") != KEPT)
+    warehouse.replace(QUARANTINE_TABLE, rejected, LINEAGE_COLUMNS)
+    by_file = [F.col(c).cast("string" if c == "cab_type" else "int").alias(c) for c in LINEAGE_COLUMNS]
+    counted = warehouse.read(QUARANTINE_TABLE).groupBy(*by_file, "outcome").agg(F.count("*").alias("row_count"))
+    every = raw.groupBy(*by_file).agg(F.count("*").alias("row_count"))
+    less = counted.select(*LINEAGE_COLUMNS, (-F.col("row_count")).alias("row_count"))
+    kept = every.unionByName(less).groupBy(*LINEAGE_COLUMNS).agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
+    return counted.unionByName(kept.withColumn("outcome", F.lit(KEPT))).select(*LINEAGE_COLUMNS, "outcome", "row_count")
+
+
+#: Partial sums of the trip table, kept per file period; the summaries are rolled up from them.
+TOTALS_TABLE = "trip_totals"
+
 FRESH_SUMMARIES = {
-    ZONE_DEMAND.name: zone_demand_trend,
-    FARE_PROFILE.name: hourly_fare_profile,
-    BASE_RANK.name: driver_revenue_rank,
+    ZONE_DEMAND.name: zone_demand_from_totals,
+    FARE_PROFILE.name: fare_profile_from_totals,
+    BASE_RANK.name: base_rank_from_totals,
 }
 
 REFRESH_SCHEMA = "table_name string, source_rows bigint, table_rows bigint"
+CHANGE_SCHEMA = "table_name string, trip_month date, inserted_rows bigint, updated_rows bigint, unchanged_rows bigint"
 
 
 def refresh_summaries(
@@ -207,31 +234,74 @@ def refresh_summaries(
 ) -> DataFrame:
     """Recompute the three summaries from the whole trip table and merge each by key.
 
-    Summary tables are created when absent. Each fresh summary is checked for
-    NULL or repeated keys before anything is written, and each stored table is
-    switched over only after its merged version is fully written. Returns one
-    row per summary: table_name, source_rows, table_rows.
+    The trips are read once, into partial sums that all three are rolled up
+    from. Summary tables are created when absent. Each fresh summary is
+    checked for NULL or repeated keys before anything of it is written, and
+    only its months with changes are. Returns one row per summary:
+    table_name, source_rows, table_rows.
     """
-    for spec in SUMMARY_TABLES:
-        warehouse.ensure(spec)
     if trips is None:
         trips = warehouse.read_spec(CLEAN_TRIPS)
-    report = []
+    warehouse.replace(TOTALS_TABLE, trip_totals(trips), PERIOD_COLUMNS)
+    merged = _merge_all(warehouse)
+    rows = [(name, source_rows, sum(sum(change[1:]) for change in changes)) for name, source_rows, changes in merged]
+    return spark.createDataFrame(rows, REFRESH_SCHEMA)
+
+
+def backfill_summaries(
+    spark: SparkSession, warehouse: Warehouse, raw, periods, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Replace the given periods of the trip table and bring the three stored summaries up to date.
+
+    Only the partial sums of these periods are taken anew; those of all
+    others are kept from the last refresh, which must have been made. Every
+    table is switched in one step, and running again after a stop, with the
+    same files, completes what is left. Returns one row per summary and month
+    with rows: inserted_rows, updated_rows and unchanged_rows.
+    """
+    periods = normalize_periods(periods)
+    backfill_periods(spark, warehouse, raw, periods, loaded_at)
+    trips = warehouse.read_spec(CLEAN_TRIPS).filter(period_filter(periods))
+    replaced = [dict(zip(PERIOD_COLUMNS, p)) for p in periods]
+    warehouse.replace(TOTALS_TABLE, trip_totals(trips), PERIOD_COLUMNS, only=replaced)
+    rows = [(name, *change) for name, _, changes in _merge_all(warehouse) for change in changes]
+    return spark.createDataFrame(rows, CHANGE_SCHEMA)
+
+
+def _merge_all(warehouse: Warehouse) -> list[tuple[str, int, list[tuple]]]:
+    totals = warehouse.read(TOTALS_TABLE)
+    merged = []
     for spec in SUMMARY_TABLES:
-        report.append(_merge_one(warehouse, spec, FRESH_SUMMARIES[spec.name](trips)))
-    return spark.createDataFrame(report, REFRESH_SCHEMA)
+        warehouse.ensure(spec)
+        merged.append((spec.name, *merge_summary(warehouse, spec, FRESH_SUMMARIES[spec.name](totals))))
+    return merged
 
 
-def _merge_one(warehouse: Warehouse, spec: TableSpec, fresh: DataFrame) -> tuple[str, int, int]:
-    """Check, merge and store one summary; (name, fresh rows, stored rows after)."""
-    fresh = fresh.persist()
+def merge_summary(warehouse: Warehouse, spec: TableSpec, fresh: DataFrame) -> tuple[int, list[tuple]]:
+    """Merge a fresh summary into its stored table by key, writing only the months in which a row is new or changed.
+
+    Returns the fresh rows, and (month, inserted, updated, unchanged rows) of
+    the table afterwards. A summary without months is one unit, with month NULL.
+    """
+    month = (F.trunc(spec.month_of, "month") if spec.month_of else F.lit(None).cast("date")).alias(MONTH)
+    fresh = fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]).persist()
     try:
         source_rows = check_source_keys(fresh, spec.key)
-        merged = merge_upsert(warehouse.read_spec(spec), fresh, spec.key)
-        table_rows = warehouse.replace(spec.name, merged, key=spec.key, schema=spec.schema)
+        stored = warehouse.read_spec(spec)
+        known = stored.select(*spec.key, F.lit(True).alias("known")).distinct()
+        changed = fresh.subtract(stored).join(known, list(spec.key), "left").groupBy(month)
+        changes = {
+            r[0]: (r[1], r[2]) for r in changed.agg(F.count_if(F.col("known").isNull()), F.count("known")).collect()
+        }
+        if changes:
+            by_month = spec.month_of and MONTH in warehouse.partition_columns(spec.name)
+            touched = month.isin(list(changes)) if by_month else F.lit(True)
+            merged = merge_upsert(stored.where(touched), fresh.where(touched), spec.key)
+            warehouse.replace_spec(spec, merged, only=[{MONTH: m} for m in changes] if by_month else None)
     finally:
         fresh.unpersist()
-    return spec.name, source_rows, table_rows
+    after = warehouse.read_spec(spec).groupBy(month).count().orderBy(MONTH).collect()
+    return source_rows, [(m, *changes.get(m, (0, 0)), n - sum(changes.get(m, (0, 0)))) for m, n in after]
 
 
 def full_refresh(

@@ -166,6 +166,18 @@ def backfill_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read_spec(CLEAN_TRIPS)
 
 
+def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows of 2023 per file and outcome: kept, or quarantined under the first rule they break."""
+    return jobs.quarantine_rejects(Warehouse.fresh(spark, "rejects"), raw_rows(spark, source_dir))
+
+
+def backfill_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows added, changed and left alone per summary and month, after a backfill of June 2023 to June 2024 into 2023."""
+    wh = Warehouse.fresh(spark, "corrected")
+    jobs.refresh_summaries(spark, wh, _stored_trips(spark, source_dir, wh))
+    return jobs.backfill_summaries(spark, wh, raw_by_class(spark, source_dir, BACKFILL_PERIODS), BACKFILL_PERIODS)
+
+
 # Summaries -------------------------------------------------------------------
 
 
@@ -205,7 +217,7 @@ def driver_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, source_dir: str, spec, fresh) -> DataFrame:
     wh = Warehouse.fresh(spark, "upsert")
     wh.adopt(spec, _path(source_dir, PRIOR_TABLES[spec.name]))
-    jobs._merge_one(wh, spec, fresh(trips(spark, source_dir)))
+    jobs.merge_summary(wh, spec, fresh(trips(spark, source_dir)))
     return wh.read_spec(spec)
 
 
@@ -244,7 +256,7 @@ def _refreshed(spark: SparkSession, source_dir: str, label: str):
 
 def _stored_trips(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
     """The 2023 trips, cleaned once into the warehouse and read back."""
-    wh.replace(CLEAN_TRIPS.name, trips(spark, source_dir), CLEAN_TRIPS.partitions, schema=CLEAN_TRIPS.schema)
+    wh.replace_spec(CLEAN_TRIPS, trips(spark, source_dir))
     return wh.read_spec(CLEAN_TRIPS)
 
 
@@ -252,7 +264,7 @@ def _stored_zone_demand(spark: SparkSession, source_dir: str, label: str) -> Dat
     """The stored zone demand after merging the fresh one, written once and read back."""
     wh = Warehouse.fresh(spark, label)
     fresh = summaries.zone_demand_trend(trips(spark, source_dir))
-    wh.replace(ZONE_DEMAND.name, _merged(spark, source_dir, ZONE_DEMAND, fresh), schema=ZONE_DEMAND.schema)
+    wh.replace_spec(ZONE_DEMAND, _merged(spark, source_dir, ZONE_DEMAND, fresh))
     return wh.read_spec(ZONE_DEMAND)
 
 

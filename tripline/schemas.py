@@ -136,6 +136,10 @@ BASE_RANK_SCHEMA = T.StructType(
 )
 
 
+#: Partition column of tables that are kept by month: the month's first day.
+MONTH = "trip_month"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: its schema, its declared key and its partition columns."""
@@ -144,16 +148,17 @@ class TableSpec:
     schema: T.StructType
     key: tuple[str, ...]
     partitions: tuple[str, ...] = ()
+    month_of: str | None = None  # the date column by whose month the stored rows are kept apart
 
 
 CLEAN_TRIPS = TableSpec("clean_trips", CLEAN_TRIPS_SCHEMA, (), PERIOD_COLUMNS)
 ZONE_DEMAND = TableSpec(
-    "zone_demand_trend", ZONE_DEMAND_SCHEMA, ("pickup_zone_id", "trip_date", "hour_of_day")
+    "zone_demand_trend", ZONE_DEMAND_SCHEMA, ("pickup_zone_id", "trip_date", "hour_of_day"), month_of="trip_date"
 )
 FARE_PROFILE = TableSpec(
     "hourly_fare_profile", FARE_PROFILE_SCHEMA, ("cab_type", "day_of_week", "hour_of_day")
 )
-BASE_RANK = TableSpec("driver_revenue_rank", BASE_RANK_SCHEMA, ("dispatching_base_num", "trip_date"))
+BASE_RANK = TableSpec("driver_revenue_rank", BASE_RANK_SCHEMA, ("dispatching_base_num", "trip_date"), month_of="trip_date")
 
 SUMMARY_TABLES: tuple[TableSpec, ...] = (ZONE_DEMAND, FARE_PROFILE, BASE_RANK)
 MANAGED_TABLES: tuple[TableSpec, ...] = (CLEAN_TRIPS,) + SUMMARY_TABLES

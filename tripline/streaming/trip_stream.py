@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.functions import guarded_ratio, hour_of_day, round_half_up, trip_date
 from tripline.operators.clean import clean, period_filter
+from tripline.operators.summaries import trip_totals, zone_demand_from_totals
 from tripline.schemas import (
     CLASSES,
     CLEAN_TRIPS,
@@ -51,7 +51,6 @@ FILE_IDENTITY = re.compile(r"(yellow|green|fhv)_tripdata_(\d{4})-(\d{2})\.parque
 BATCH_COLUMN = "ingest_batch"
 # Arriving files that one batch takes at most; the others wait for the next.
 FILES_PER_BATCH = 1000
-ZONE_HOUR = ("pickup_zone_id", "trip_date", "hour_of_day")
 PICKUP_MONTH = "pickup_month"
 
 
@@ -149,7 +148,7 @@ class TripStream:
         if not self._exists(self.trips_path):
             return
         trips = self.spark.read.schema(CLEAN_TRIPS.schema).parquet(self.trips_path).filter(period_filter(periods))
-        partial = zone_hour_totals(trips)
+        partial = trip_totals(trips.filter(F.col("cab_type").isin(list(METERED_CLASSES))))
         (
             partial.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -225,45 +224,6 @@ class TripStream:
         return self.spark.read.parquet(self.summary_path).select(*ZONE_DEMAND.schema.fieldNames())
 
 
-def zone_hour_totals(trips: DataFrame) -> DataFrame:
-    """Running totals per file period and zone-hour: counts and sums behind the means."""
-    rows = trips.filter(F.col("cab_type").isin(list(METERED_CLASSES)) & F.col("pickup_zone_id").isNotNull())
-    ratio = F.when(F.col("tip_amount").isNotNull(), guarded_ratio("tip_amount", "fare_amount"))
-    return rows.groupBy(
-        *PERIOD_COLUMNS,
-        "pickup_zone_id",
-        trip_date("pickup_at").alias("trip_date"),
-        hour_of_day("pickup_at").alias("hour_of_day"),
-    ).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fare_n"),
-        F.sum("trip_distance").alias("distance_sum"),
-        F.count("trip_distance").alias("distance_n"),
-        F.sum(ratio).alias("tip_pct_sum"),
-        F.count(ratio).alias("tip_pct_n"),
-    )
-
-
-def zone_demand_from_totals(totals: DataFrame) -> DataFrame:
-    """Zone demand rows from running totals summed over file periods."""
-    summed = totals.groupBy(*ZONE_HOUR).agg(
-        F.sum("trip_count").alias("trip_count"),
-        *[F.sum(c).alias(c) for c in ("fare_sum", "fare_n", "distance_sum", "distance_n", "tip_pct_sum", "tip_pct_n")],
-    )
-
-    def mean(s: str, n: str):
-        return F.when(F.col(n) > 0, F.col(s) / F.col(n))
-
-    return summed.select(
-        *ZONE_HOUR,
-        F.col("trip_count").cast("bigint").alias("trip_count"),
-        round_half_up(mean("fare_sum", "fare_n"), 2, 10).alias("avg_fare"),
-        round_half_up(mean("distance_sum", "distance_n"), 2, 10).alias("avg_distance"),
-        round_half_up(mean("tip_pct_sum", "tip_pct_n"), 4, 10).alias("avg_tip_pct"),
-    )
-
-
 def stream_trip_files(
     spark: SparkSession,
     landing: str,
