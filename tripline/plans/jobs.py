@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -269,12 +270,15 @@ def backfill_summaries(
 
 
 def _merge_all(warehouse: Warehouse) -> list[tuple[str, int, list[tuple]]]:
+    """``merge_summary`` for all three, side by side: each is a row of small jobs that would leave a cluster idle."""
     totals = warehouse.read(TOTALS_TABLE)
-    merged = []
-    for spec in SUMMARY_TABLES:
+
+    def merge(spec: TableSpec) -> tuple[str, int, list[tuple]]:
         warehouse.ensure(spec)
-        merged.append((spec.name, *merge_summary(warehouse, spec, FRESH_SUMMARIES[spec.name](totals))))
-    return merged
+        return spec.name, *merge_summary(warehouse, spec, FRESH_SUMMARIES[spec.name](totals))
+
+    with ThreadPoolExecutor(len(SUMMARY_TABLES)) as pool:
+        return list(pool.map(merge, SUMMARY_TABLES))
 
 
 def merge_summary(warehouse: Warehouse, spec: TableSpec, fresh: DataFrame) -> tuple[int, list[tuple]]:
