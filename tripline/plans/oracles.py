@@ -306,6 +306,20 @@ RECONCILE_SUMMARY_COUNTS_SQL = _q(
     "UNION ALL SELECT 'driver_revenue_rank', CAST((SELECT coalesce(sum(trip_count), 0) FROM base_rank) AS BIGINT), "
     "(SELECT count(*) FROM trips WHERE cab_type = 'fhv' AND dispatching_base_num IS NOT NULL))"
 )
+ZONE_FLOWS_SQL = _q(
+    "SELECT a.pickup_zone_id, a.dropoff_zone_id, a.n AS trip_count, coalesce(b.n, 0) AS return_trips, "
+    "a.n / sum(a.n) OVER (PARTITION BY a.pickup_zone_id) AS pickup_share, a.m AS median_duration_min "
+    "FROM (SELECT pickup_zone_id, dropoff_zone_id, count(*) AS n, quantile_disc(trip_duration_min, 0.5) AS m FROM trips GROUP BY ALL) a "
+    "LEFT JOIN (SELECT pickup_zone_id, dropoff_zone_id, count(*) AS n FROM trips GROUP BY ALL) b "
+    "ON a.pickup_zone_id = b.dropoff_zone_id AND a.dropoff_zone_id = b.pickup_zone_id"
+)
+COVERAGE_GAPS_SQL = _q(
+    "SELECT cab_type, min(h) AS gap_start, count(*) AS gap_hours FROM ("
+    "SELECT cab_type, h, h - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY cab_type ORDER BY h) AS run "
+    "FROM (SELECT unnest(['yellow', 'green', 'fhv']) AS cab_type), "
+    "generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-12-31 23:00:00', INTERVAL 1 HOUR) AS s(h) "
+    "WHERE (cab_type, h) NOT IN (SELECT (cab_type, date_trunc('hour', pickup_at)) FROM trips)) GROUP BY cab_type, run"
+)
 SKIPPED_FILES_SQL = """
 SELECT c.cab_type, CAST(2023 AS INTEGER) AS file_year, CAST(m AS INTEGER) AS file_month,
        c.cab_type || '_tripdata_2023-' || lpad(CAST(m AS VARCHAR), 2, '0') || '.parquet' AS file_name
@@ -363,4 +377,6 @@ ORACLES: dict[str, str] = {
     "reconcile_summary_counts": RECONCILE_SUMMARY_COUNTS_SQL,
     "skipped_files": SKIPPED_FILES_SQL,
     "load_metrics": LOAD_METRICS_SQL,
+    "zone_flows": ZONE_FLOWS_SQL,
+    "coverage_gaps": COVERAGE_GAPS_SQL,
 }

@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripline.operators import analytics, clean as cleaning, planning, quality, reports, sketches, summaries
+from tripline.operators import analytics, clean as cleaning, forecast, planning, quality, reports, sketches, summaries, traffic
 from tripline.operators.merge import merge_upsert
 from tripline.plans import jobs
 from tripline.plans.tables import Warehouse
@@ -429,6 +430,31 @@ def demand_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.demand_features(zone_demand_trend(spark, source_dir), dt.date(2023, 1, 1), dt.date(2023, 12, 31))
 
 
+def demand_model(spark: SparkSession, source_dir: str, test_month: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
+    """Forecasts for every zone and hour of a month, by a model trained on the months before it and stored."""
+    wh = Warehouse.fresh(spark, "model")
+    wh.replace("demand_features", demand_features(spark, source_dir))
+    features = wh.read("demand_features")
+    wh.replace("demand_model", forecast.train(features, test_month), key=forecast.SLOT)
+    asked = features.where(F.trunc("trip_date", "month") == F.lit(test_month))
+    return forecast.forecast(asked, wh.read("demand_model"))
+
+
+def zone_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, return trips and typical duration between every pair of zones in 2023."""
+    return traffic.zone_flows(trips(spark, source_dir))
+
+
+def vehicles_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most vehicles in use at once, and their minutes in use, per class and hour of 2023."""
+    return traffic.vehicles_in_use(dedupe_trips_global(spark, source_dir))
+
+
+def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of hours of 2023 without a trip, per class."""
+    return traffic.coverage_gaps(trips(spark, source_dir), dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+
+
 def surge_predictability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fare slots ranked by how stable their weekly surge index is."""
     return analytics.surge_predictability(

@@ -78,11 +78,13 @@ def read_available_sources(
 ) -> tuple[dict[str, list[DataFrame]], list[str]]:
     """Read the sources of each class in as few scans as their schemas allow.
 
-    All files of a class are first read as one scan with schema merging
-    (Spark reads the footers in parallel); files that only add or lack
-    columns share that scan. If that fails, missing and unopenable paths are
-    set aside and returned. If a column's type differs between the others'
-    files, these are grouped by their own schema, one scan per group.
+    All files of a class are first read as one scan with schema merging, for
+    which Spark reads the footers in parallel; files that only add or lack
+    columns share that scan. Where files don't go together, because a column
+    changed its type at some time or one can't be opened, they are halved and
+    tried again, so that one change among a thousand monthly files takes some
+    twenty such reads instead of a thousand single ones. Halves with the same
+    schema are joined again. Missing and unopenable paths are returned.
     Columns whose names collide always fail the load.
 
     Only the open is guarded: a file whose footer reads but whose data pages
@@ -91,27 +93,33 @@ def read_available_sources(
     out: dict[str, list[DataFrame]] = {}
     unreadable: list[str] = []
     for cab_type, paths in sources.items():
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        merged = _merged(spark, paths) if paths else None
-        if merged is None:
-            opened = [p for p in paths if _opens(spark, p)]
-            unreadable += [p for p in paths if p not in opened]
-            if not opened:
-                continue
-            merged = _merged(spark, opened)
-            paths = opened
-        if merged is not None:
-            out[cab_type] = [merged]
-        else:
-            groups: dict[str, list[str]] = {}
-            for file in (f for p in paths for f in spark.read.parquet(p).inputFiles()):
-                groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-            out[cab_type] = [spark.read.parquet(*files) for files in groups.values()]
-        for frame in out[cab_type]:
+        scans = _scans(spark, [paths] if isinstance(paths, str) else list(paths))
+        unreadable += [p for paths, frame in scans if frame is None for p in paths]
+        by_schema: dict[str, list[tuple[list[str], DataFrame]]] = {}
+        for paths, frame in scans:
+            if frame is not None:
+                by_schema.setdefault(frame.schema.json(), []).append((paths, frame))
+        for alike in by_schema.values():
+            frame = alike[0][1] if len(alike) == 1 else _merged(spark, [p for paths, _ in alike for p in paths])
             check_collisions({cab_type: frame})
+            out.setdefault(cab_type, []).append(frame)
     return out, unreadable
 
 
+def _scans(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], DataFrame | None]]:
+    """The paths in order, in stretches that can each be read as one scan; None stands for one that can't be opened."""
+    merged = _merged(spark, paths) if paths else None
+    if merged is not None or not paths:
+        return [(paths, merged)] if paths else []
+    if len(paths) == 1:
+        files = _files(spark, paths[0])
+        if len(files) < 2:
+            return [(paths, None)]
+        paths = files
+    half = len(paths) // 2
+    return _scans(spark, paths[:half]) + _scans(spark, paths[half:])
+
+
 def _merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
     """All files of the paths as one scan, or None if they do not go together."""
     try:
@@ -121,13 +129,13 @@ def _merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
         return None
 
 
-def _opens(spark: SparkSession, path: str) -> bool:
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a folder whose schemas don't go together; none if it can't be opened."""
     try:
-        spark.read.parquet(path)
+        return sorted(spark.read.parquet(path).inputFiles())
     except Exception as error:
         _refuse_collision(error)
-        return False
-    return True
+        return []
 
 
 def _refuse_collision(error: Exception) -> None:
