@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from tripline.llm.shared import map_text
 
+#: Elements without text to read.
+UNREAD = set("head title script style noscript template iframe object svg canvas".split())
 #: Elements that never hold a page's main text.
-BOILERPLATE = set(
-    "head title nav aside footer form script style noscript template iframe object svg canvas button select menu dialog".split()
-)
-#: Parts of class names and ids that tell the same of other elements.
+BOILERPLATE = set("nav aside footer button select menu dialog".split())
+#: Parts of class names and ids that tell the same of other elements, unless these turn out to wrap the page's densest text.
 HINTS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disclaimer footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion "
@@ -22,6 +22,10 @@ HINTS = set(
 )
 #: Elements that hold the main text whatever their class names say.
 _SPARED = {"html", "body", "main", "article"}
+#: An element that holds one of these may be a wrapper around the page, whatever its class names say.
+_WRAPPED = {"nav", "header", "footer", "aside", "main", "article", "h1"}
+#: How many times as dense the text in such a wrapper must be as all text outside.
+_DENSER = 4
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span "
@@ -34,42 +38,62 @@ _BARRIERS = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "bo
 
 
 class _Page(HTMLParser):
-    """The page as a list of nodes, each with the stretch of text pieces that it covers."""
+    """The page as a list of nodes, each with the stretch of text pieces that it covers.
+
+    An element that looks like boilerplate starts a region of its own: its
+    text and tags don't count for the nodes around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.pieces: list[str] = []  # of the text that may count; an empty piece parts two blocks
-        self.parent, self.begin, self.end = [-1], [0], [0]
+        self.pieces: list[str] = []  # an empty piece parts two blocks
+        self.owner: list[int] = []  # the region of each piece
+        self.parent, self.begin, self.end, self.region = [-1], [0], [-1], [0]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [1], [0], [0]
-        self.open: list[tuple[str, int, bool]] = []  # tag, node and whether it is boilerplate
-        self.hidden = self.links = 0
+        self.wrappers: dict[int, bool] = {}  # regions that class names made, and whether they may wrap the page
+        self.open: list[tuple[str, int]] = []  # tag and node, -1 for what isn't read
+        self.unread = self.links = 0
+
+    def _add(self, piece: str, region: int):
+        self.pieces.append(piece)
+        self.owner.append(region)
 
     def handle_starttag(self, tag, attrs):
-        block = tag not in _INLINE
-        if block:
-            self.pieces.append("")
+        if tag not in _INLINE:
+            self._add("", -1)
             self._close_until({"p"}, _BARRIERS)
         if tag in _ENDS:
             self._close_until(_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
         at = self.open[-1][1] if self.open else 0
-        if not self.hidden:
+        if not self.unread:
             self.tags[at] += 1
             self.link_tags[at] += tag == "a"
         if tag in _VOID:
             return
+        if self.unread or tag in UNREAD:
+            self.unread += 1
+            self.open.append((tag, -1))
+            self.links += tag == "a"
+            return
+        if tag in _WRAPPED:
+            above = self.region[at]
+            while above:
+                if above in self.wrappers:
+                    self.wrappers[above] = True
+                above = self.region[self.parent[above]]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        outside = not any(t in ("article", "main") for t, _, _ in self.open)
-        skip = tag in BOILERPLATE or tag == "header" and outside
-        skip |= bool(names) and tag not in _SPARED and not HINTS.isdisjoint(re.split(r"[^a-z]+", names))
-        if not self.hidden and not skip:
-            self.parent.append(at)
-            for column, value in (
-                (self.begin, len(self.pieces)), (self.end, -1), (self.chars, 0), (self.tags, 0), (self.link_chars, 0), (self.link_tags, 0)
-            ):
-                column.append(value)
-            at = len(self.parent) - 1
-        self.open.append((tag, at, skip))
-        self.hidden += skip
+        outside = not any(t in ("article", "main") for t, _ in self.open)
+        sure = tag in BOILERPLATE or tag == "header" and outside
+        hinted = tag == "form" or bool(names) and tag not in _SPARED and not HINTS.isdisjoint(re.split(r"[^a-z]+", names))
+        node = len(self.parent)
+        for column, value in (
+            (self.parent, at), (self.begin, len(self.pieces)), (self.end, -1), (self.region, node if sure or hinted else self.region[at]),
+            (self.chars, 0), (self.tags, 0), (self.link_chars, 0), (self.link_tags, 0),
+        ):
+            column.append(value)
+        if hinted and not sure:
+            self.wrappers[node] = False
+        self.open.append((tag, node))
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
@@ -79,7 +103,7 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
-            self.pieces.append("")
+            self._add("", -1)
         self._close_until({tag}, {"article", "main", "body"} - {tag} if tag in _INLINE or tag == "p" else set())
 
     def _close_until(self, tags: set[str], barriers: set[str]):
@@ -88,20 +112,21 @@ class _Page(HTMLParser):
             tag = self.open[depth][0]
             if tag in tags:
                 while len(self.open) > depth:
-                    tag, at, skip = self.open.pop()
-                    self.hidden -= skip
+                    tag, at = self.open.pop()
                     self.links -= tag == "a"
-                    if not self.hidden and not skip:
+                    if at < 0:
+                        self.unread -= 1
+                    else:
                         self.end[at] = len(self.pieces)
                 return
             if tag in barriers:
                 return
 
     def handle_data(self, data):
-        if self.hidden:
+        if self.unread:
             return
-        self.pieces.append(data)
         at, size = self.open[-1][1] if self.open else 0, len(data) - data.count(" ")
+        self._add(data, self.region[at])
         self.chars[at] += size
         if self.links:
             self.link_chars[at] += size
@@ -110,38 +135,43 @@ class _Page(HTMLParser):
         """The text of the subtree with the largest sum of densities, and of equally dense neighbours."""
         count = len(self.parent)
         self.end = [len(self.pieces) if e < 0 else e for e in self.end]
-        self.end[0] = len(self.pieces)
         for at in range(count - 1, 0, -1):
-            for column in (self.chars, self.tags, self.link_chars, self.link_tags):
-                column[self.parent[at]] += column[at]
-        density, sums = [self._density(at) for at in range(count)], [0.0] * count
-        for at in range(1, count):
-            sums[self.parent[at]] += density[at]
-        best = max(range(count), key=lambda at: (sums[at], -at))
+            if self.region[at] != at:
+                for column in (self.chars, self.tags, self.link_chars, self.link_tags):
+                    column[self.parent[at]] += column[at]
+        density, sums, densest = [self._density(at) for at in range(count)], [0.0] * count, [0.0] * count
+        for at in range(count):
+            densest[self.region[at]] = max(densest[self.region[at]], density[at])
+            if self.region[at] != at:
+                sums[self.parent[at]] += density[at]
+        root = max((r for r, wraps in self.wrappers.items() if wraps), key=lambda r: densest[r], default=0)
+        if densest[root] <= _DENSER * densest[0]:
+            root = 0
+        nodes = [at for at in range(root, count) if self.region[at] == root]
+        best = max(nodes, key=lambda at: (sums[at], -at))
         path = [best]
-        while path[-1]:
+        while path[-1] != root:
             path.append(self.parent[path[-1]])
         least, above = min(density[at] for at in path), set(path)
-        kept = [at for at in range(1, count) if at == best or self.parent[at] in above - {best} and at not in above and density[at] >= least]
-        if not best:
-            kept = [0]
+        kept = [at for at in nodes if at == best or at not in above and self.parent[at] in above - {best} and density[at] >= least]
         blocks, block = [], []
         for at in kept:
-            for piece in [*self.pieces[self.begin[at] : self.end[at]], ""]:
-                if piece:
-                    block.append(piece)
-                elif block:
+            for i in range(self.begin[at], self.end[at] + 1):
+                piece = self.pieces[i] if i < self.end[at] else ""
+                if not piece:
                     blocks += "".join(block).split()
                     block = []
+                elif self.owner[i] == root:
+                    block.append(piece)
         return " ".join(blocks)
 
     def _density(self, at: int) -> float:
         """Characters per tag, the less the more of both are links."""
-        chars, tags = self.chars[at], max(1, self.tags[at])
+        chars, tags, region = self.chars[at], max(1, self.tags[at]), self.region[at]
         if not chars:
             return 0.0
         links, link_tags, other = max(1, self.link_chars[at]), max(1, self.link_tags[at]), max(1, chars - self.link_chars[at])
-        base = math.log(chars / other * links + self.link_chars[0] / max(1, self.chars[0]) * chars + math.e)
+        base = math.log(chars / other * links + self.link_chars[region] / max(1, self.chars[region]) * chars + math.e)
         return chars / tags * math.log(max(1.0, chars / links * tags / link_tags)) / math.log(max(base, 1.0001))
 
 
@@ -149,7 +179,10 @@ def extract(html: str) -> str:
     """The main text of one page.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments go first. Of what is left, the subtree whose
+    styles and reader comments are set apart first. Class names may mislead,
+    as `has-sidebar` does on a wrapper around the whole page: if such an
+    element holds far denser text than all that is left, its text is taken
+    instead. Of the text so chosen, the subtree whose
     children have the largest sum of composite text densities (Sun et al.,
     2011) is taken whole, with neighbours on its way up to the body that
     are at least as dense as the least dense node of that way. Character

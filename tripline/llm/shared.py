@@ -32,11 +32,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which the driver and all executors can read.
 
-    Only where that is unset, as on a single machine, is it a temporary one.
+    Only where that is unset on a single machine is it a temporary one.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 
