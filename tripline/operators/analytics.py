@@ -24,18 +24,13 @@ def _weekday_dates(first: Column, last: Column, weekday: Column) -> Column:
     return F.when(offset > span, F.lit(0)).otherwise(F.floor((span - offset) / 7) + 1).cast("int")
 
 
-def _zone_spans(zone_demand: DataFrame) -> DataFrame:
-    return zone_demand.groupBy("pickup_zone_id").agg(
-        F.min("trip_date").alias("first_date"), F.max("trip_date").alias("last_date")
-    )
-
-
 def demand_forecast(zone_demand: DataFrame) -> DataFrame:
     """Expected trips per zone, weekday and hour: the zero-filled seasonal mean.
 
-    For each zone the history runs from its first to its last stored date;
-    every date of that span on the slot's weekday counts, with hours that have
-    no row counting as zero trips. Columns: pickup_zone_id, day_of_week,
+    The history runs from the first to the last date of the whole summary, so
+    that a zone served once isn't expected to be served every week; every date
+    of that span on the slot's weekday counts, with hours that have no row
+    counting as zero trips. Columns: pickup_zone_id, day_of_week,
     hour_of_day, history_days, observed_hours, total_trips, forecast_trips.
     """
     slots = zone_demand.groupBy(
@@ -44,10 +39,9 @@ def demand_forecast(zone_demand: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observed_hours"),
         F.sum("trip_count").alias("total_trips"),
     )
-    spans = _zone_spans(zone_demand)
-    joined = slots.join(spans, "pickup_zone_id")
-    days = _weekday_dates(F.col("first_date"), F.col("last_date"), F.col("day_of_week"))
-    return joined.select(
+    first, last = zone_demand.agg(F.min("trip_date"), F.max("trip_date")).first()
+    days = _weekday_dates(F.lit(first).cast("date"), F.lit(last).cast("date"), F.col("day_of_week"))
+    return slots.select(
         "pickup_zone_id",
         "day_of_week",
         "hour_of_day",

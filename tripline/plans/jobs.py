@@ -9,6 +9,7 @@ periods gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -39,6 +40,7 @@ from tripline.schemas import (
     ZONE_DEMAND,
     TableSpec,
     normalize_periods,
+    source_file_name,
 )
 from tripline.sources.trip_files import (
     FILE_PERIOD,
@@ -49,6 +51,8 @@ from tripline.sources.trip_files import (
     read_available_sources,
 )
 
+LOG = logging.getLogger(__name__)
+
 RAW_TABLE = "raw_trips"
 
 # Source table names of the three vehicle classes inside a source folder.
@@ -318,10 +322,15 @@ def full_refresh(
     """Load, clean and refresh for one set of periods; rows of every table written.
 
     The same periods drive every stage, and the first failing stage stops the
-    run. Returns table_name, row_count.
+    run. Requested files that are absent or can't be opened are logged as
+    warnings. Returns table_name, row_count.
     """
     periods = normalize_periods(periods)
     raw_report = load_raw_trips(spark, sources, warehouse, periods)
+    for path in raw_report.unreadable:
+        LOG.warning("not loaded, could not be opened: %s", path)
+    for cab_type, year, month in raw_report.skipped:
+        LOG.warning("not loaded, no rows: %s", source_file_name(cab_type, year, month))
     clean_report = write_clean_trips(spark, warehouse, None, periods, loaded_at)
     refreshed = refresh_summaries(spark, warehouse).collect()
     counts = [
