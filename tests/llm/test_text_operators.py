@@ -216,3 +216,9 @@ def test_learned_scores(spark):
     scores = quality_neighbours.score(loud, quality_neighbours.fit(loud, labels))
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scores.where("doc_id < 120").collect())
     assert quality_neighbours.score(loud, quality_neighbours.fit(loud, labels.limit(0))).where("score = 0.5").count() == 122
+
+
+def test_repeated_words_leave_the_counts_of_letter_pairs_alone():
+    letters = range(97, 123)
+    assert all(quality_neighbours.term_counts(bytes([a, b])).sum() == 1 for a in letters for b in letters)
+    assert quality_neighbours.term_counts(b"of of the")[-1] == 1

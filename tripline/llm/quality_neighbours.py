@@ -14,10 +14,11 @@ from tripline.llm.shared import map_text
 
 #: Labelled documents per class that the model is fitted on, at most; bounds the model at any data size.
 PER_CLASS = 2000
-TERMS = 2048
+_PAIRS = 2048  # cells for pairs of bytes
 DIMENSIONS = 64
 NEIGHBOURS = 15
 _REPEATS = 64  # terms that a word after itself counts for, since one among hundreds would drown
+TERMS = _PAIRS + _REPEATS
 _BLOCK = 1024
 _CHUNK = 1 << 20
 
@@ -38,9 +39,9 @@ def term_counts(text: bytes) -> np.ndarray:
     for at in range(0, len(codes) - 1, _CHUNK):
         part = codes[at : at + _CHUNK + 1].astype(np.uint32)
         pairs = ((part[:-1] * 256 + part[1:]) * np.uint32(2654435761)) >> np.uint32(21)
-        counts += np.bincount(pairs, minlength=TERMS)
+        counts[:_PAIRS] += np.bincount(pairs, minlength=_PAIRS)
     words = text.split()
-    counts[:_REPEATS] = sum(map(eq, words, words[1:]))
+    counts[_PAIRS:] = sum(map(eq, words, words[1:]))
     return counts
 
 
