@@ -142,7 +142,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.join(small_side(likely.select("doc_id").distinct()), "doc_id", "left_semi")
     found = (
         texts.select("doc_id", _words(_joined(F.col("text"))).alias("doc_words"))
-        .join(small_side(likely), "doc_id")
+        .join(likely, "doc_id")
         .join(small_side(items), "key")
         .select(
             "doc_id",
