@@ -95,10 +95,12 @@ def read_available_sources(
     for cab_type, paths in sources.items():
         scans = _scans(spark, [paths] if isinstance(paths, str) else list(paths))
         unreadable += [p for paths, frame in scans if frame is None for p in paths]
+        opened = [scan for scan in scans if scan[1] is not None]
+        if len(scans) > len(opened) > 1 and (frame := _merged(spark, [p for paths, _ in opened for p in paths])):
+            opened = [([], frame)]  # only files that can't be opened stood in the way
         by_schema: dict[str, list[tuple[list[str], DataFrame]]] = {}
-        for paths, frame in scans:
-            if frame is not None:
-                by_schema.setdefault(frame.schema.json(), []).append((paths, frame))
+        for scan in opened:
+            by_schema.setdefault(scan[1].schema.json(), []).append(scan)
         for alike in by_schema.values():
             frame = alike[0][1] if len(alike) == 1 else _merged(spark, [p for paths, _ in alike for p in paths])
             check_collisions({cab_type: frame})
