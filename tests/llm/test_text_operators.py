@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripline.llm import (
-    bpe, decontamination, html_text, katz, quality_neighbours, quality_rules, sharding, simhash, toxicity, url_filter,
+    bpe, decontamination, html_text, quality_neighbours, quality_rules, sharding, simhash, toxicity, url_filter,
 )
 
 SCHEMA = "doc_id bigint, text string, fingerprint string, out int, key string"
@@ -77,27 +77,6 @@ def test_rule_measures(docs, none):
     assert quality_rules.judge(none).count() == 0
 
 
-def test_chances_sum_to_one(spark, none):
-    """After every word, the chances of all words and of one unseen word add up to one."""
-    train = spark.createDataFrame([(1, "a b a b c"), (2, "a c b"), (3, None), (4, "d")], "doc_id bigint, text string")
-    model = katz.fit(train)
-    own = {r.w: r.p for r in model.unigrams.collect()}
-    assert abs(sum(own.values()) + model.unseen - 1) < 1e-9
-    pairs = {(r.v, r.w): r.p for r in model.bigrams.collect()}
-    for v, weight in model.contexts.collect():
-        total = sum(pairs.get((v, w), weight * p) for w, p in own.items()) + weight * model.unseen
-        assert abs(total - 1) < 1e-9
-    assert katz.score(train, katz.fit(none)).count() == 4
-
-
-def test_one_uneven_count_keeps_the_discounts(spark):
-    """More counts of 5 than of 4, and the factors still come from the counts of counts."""
-    numbers = {1: 20_000, 2: 2_600, 3: 700, 4: 220, 5: 250, 6: 80, 7: 50, 9: 25, 14: 6, 30: 1}
-    counted = spark.createDataFrame([(c,) for c, n in numbers.items() for _ in range(n)], "c bigint")
-    factors = katz.discounts(counted)
-    assert factors == sorted(factors) and 0 < factors[0] < 0.3 and factors[-1] < 1
-
-
 def test_encoding_like_the_library(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)

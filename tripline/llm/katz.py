@@ -1,30 +1,38 @@
-"""Katz backoff language model over words, kept as tables of pairs and words."""
+"""Katz backoff language model over words, kept as partitioned tables of n-grams and contexts."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from statistics import linear_regression
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.shared import SPACE, cut, lower_ascii
+from tripline.llm.shared import SPACE, cut, lower_ascii, shared_folder, stored
 
+#: Words in the longest n-grams.
+ORDER = 3
 #: Counts up to this one are discounted.
 TRUSTED = 5
 
 
-def pairs(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """`keep` and one row (v, w) per token of `docs` (text): the word before and the token.
+def tokens(docs: DataFrame, order: int, keep: list[str]) -> DataFrame:
+    """`keep` and one row (w, h2, ..., h<order>) per token of `docs` (text): the token and what stands before it.
 
-    Words are hashed to 64 bits with A to Z lower-cased. Every text, NULL
-    and empty ones too, begins after a start mark and ends with an end token.
+    h<k> identifies the k - 1 words before the token. Words are hashed to 64
+    bits with A to Z lower-cased. Every text, NULL and empty ones too,
+    begins after start marks and ends with an end token.
     """
     words = F.filter(F.split(lower_ascii(F.coalesce("text", F.lit(""))), SPACE), lambda w: w != "")
-    tokens = F.transform(F.concat(words, F.array(F.lit(""))), lambda w: F.xxhash64(w))
-    both = F.arrays_zip(F.concat(F.array(F.lit(0).cast("bigint")), tokens).alias("v"), tokens.alias("w"))
-    return docs.select(*keep, F.explode(both).alias("x")).where("x.w IS NOT NULL").select(*keep, "x.v", "x.w")
+    start = F.array(F.lit(0).cast("bigint"))
+    rows = docs.select(*keep, F.transform(F.concat(words, F.array(F.lit(""))), lambda w: F.xxhash64(w)).alias("w"))
+    for k in range(2, order + 1):
+        before = F.col("w") if k == 2 else F.zip_with(f"h{k - 1}", "w", lambda h, w: F.xxhash64(h, w))
+        rows = rows.withColumn(f"h{k}", F.slice(F.concat(start, before), 1, F.size("w")))
+    names = ["w", *(f"h{k}" for k in range(2, order + 1))]
+    return rows.select(*keep, F.inline(F.arrays_zip(*names)))
 
 
 def discounts(counted: DataFrame) -> list[float]:
@@ -53,84 +61,109 @@ def _kept(count: Column, factors: list[float]) -> Column:
 
 
 class Model(NamedTuple):
-    """unigrams (w, c, p); bigrams (v, w, p); contexts (v, backoff); and what holds for words not seen."""
+    """A stored model: its folder, and what holds for the whole of it.
 
-    unigrams: DataFrame
-    bigrams: DataFrame
-    contexts: DataFrame
+    The folder has a table of n-grams for every length k, `grams<k>` (h, w,
+    p, n), and one of their contexts, `contexts<k>` (h, backoff), each
+    partitioned by its first key. n is the count of the word w alone.
+    """
+
+    folder: str
+    order: int
     tokens: int
     words: int
     unseen: float
 
-    def save(self, folder: str, parts: int = 64) -> None:
-        """Write the three tables, each partitioned by its first key, into a new `folder`."""
-        for name, key in (("unigrams", "w"), ("bigrams", "v"), ("contexts", "v")):
-            table = getattr(self, name).withColumn("part", F.pmod(F.col(key), F.lit(parts)).cast("int"))
-            table.hint("rebalance", "part").write.partitionBy("part").parquet(f"{folder}/{name}")
+    def grams(self, spark: SparkSession, k: int) -> DataFrame:
+        return spark.read.schema("h bigint, w bigint, p double, n bigint, part int").parquet(f"{self.folder}/grams{k}").drop("part")
+
+    def contexts(self, spark: SparkSession, k: int) -> DataFrame:
+        return spark.read.schema("h bigint, backoff double, part int").parquet(f"{self.folder}/contexts{k}").drop("part")
+
+
+def load(spark: SparkSession, folder: str) -> Model:
+    """The model that `fit` stored in `folder`."""
+    return Model(folder, *spark.read.parquet(f"{folder}/totals").select(*Model._fields[1:]).first())
+
 
+def _write(table: DataFrame, key: str, path: str, parts: int) -> None:
+    placed = table.withColumn("part", F.pmod(F.col(key), F.lit(parts)).cast("int"))
+    placed.hint("rebalance", "part").sortWithinPartitions("part", key).write.partitionBy("part").parquet(path)
 
-def fit(docs: DataFrame) -> Model:
-    """Learn from all `docs` (text).
 
-    A pair's chance is its discounted share of its first word's pairs. What
-    discounts leave goes to words not seen after it, in proportion to their
-    own chances: `backoff` makes the chances after every word sum to one.
-    Where nothing was discounted, one extra pair is set aside for them. All
+def fit(docs: DataFrame, order: int = ORDER, folder: str | None = None, parts: int = 16) -> Model:
+    """Learn from all `docs` (text) and store the model in a new `folder`, by default one in the shared folder.
+
+    An n-gram's chance is its discounted share of its context's n-grams.
+    What discounts leave goes to words not seen after the context, in
+    proportion to their chances after the context without its first word:
+    `backoff` makes the chances after every context sum to one. Where
+    nothing was discounted, one extra n-gram is set aside for them. All
     words never seen share the chance that the discounts of words leave.
+    Without documents, every word is such a word.
     """
-    counted = cut(pairs(docs, []).groupBy("v", "w").agg(F.count("*").alias("c")))
-    words = cut(counted.groupBy("w").agg(F.sum("c").alias("c")))
-    tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    spark = docs.sparkSession
+    folder = folder or f"{shared_folder(spark)}/language-model-{uuid.uuid4()}"
+    names = [f"h{k}" for k in range(2, order + 1)]
+    longest = stored(tokens(docs, order, []).groupBy("w", *names).agg(F.count("*").alias("c")))
+    words = cut(longest.groupBy("w").agg(F.sum("c").alias("c")))
+    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     mass = _kept(F.col("c"), discounts(words))
-    left = 1 - (words.agg(F.sum(mass)).first()[0] or 0.0) / max(tokens, 1)
-    unseen = left if left > 1e-12 else 1 / (tokens + 1)
-    scale = 1.0 if left > 1e-12 else tokens / (tokens + 1)
-    unigrams = cut(words.select("w", "c", (scale * mass / max(tokens, 1)).alias("p")))
-
-    c = F.col("b.c")
-    after = (
-        counted.alias("b")
-        .join(unigrams.alias("u"), "w")
-        .groupBy("v")
-        .agg(F.sum(c).alias("n"), F.sum(_kept(c, factors := discounts(counted))).alias("kept"), F.sum("u.p").alias("known"))
-    )
-    spare = F.greatest(F.col("n") - F.col("kept"), F.lit(0.0))
-    total = F.when(spare > 1e-9, F.col("n")).otherwise(F.col("n") + 1)
-    backoff = (total - F.col("kept")) / total / F.greatest(1 - F.col("known"), F.lit(unseen))
-    contexts = cut(after.select("v", total.alias("total"), backoff.alias("backoff")))
-    bigrams = counted.join(contexts, "v").select("v", "w", (_kept(F.col("c"), factors) / F.col("total")).alias("p"))
-    return Model(unigrams, bigrams, contexts.select("v", "backoff"), tokens, distinct, unseen)
+    left = 1 - (words.agg(F.sum(mass)).first()[0] or 0.0) / max(total, 1)
+    unseen = left if left > 1e-12 else 1 / (total + 1)
+    scale = 1.0 if left > 1e-12 else total / (total + 1)
+    own = words.select(F.lit(0).cast("bigint").alias("h"), "w", (scale * mass / max(total, 1)).alias("p"), F.col("c").alias("n"))
+    _write(own, "w", f"{folder}/grams1", parts)
+    model = Model(folder, order, total, distinct, unseen)
+
+    for k in range(2, order + 1):
+        shorter = model.grams(spark, k - 1).withColumnRenamed("p", "lower")
+        shorter = shorter.drop("h") if k == 2 else shorter.withColumnRenamed("h", f"h{k - 1}")
+        counted = longest if k == order else longest.groupBy("w", *names[: k - 1]).agg(F.sum("c").alias("c"))
+        counted = stored(
+            counted.join(shorter, ["w"] if k == 2 else ["w", f"h{k - 1}"]).select(F.col(f"h{k}").alias("h"), "w", "c", "lower", "n")
+        )
+        kept = _kept(F.col("c"), discounts(counted))
+        after = counted.groupBy("h").agg(F.sum("c").alias("all"), F.sum(kept).alias("kept"), F.sum("lower").alias("known"))
+        spare = F.greatest(F.col("all") - F.col("kept"), F.lit(0.0))
+        whole = F.when(spare > 1e-9, F.col("all")).otherwise(F.col("all") + 1)
+        free = F.greatest(1 - F.col("known"), F.lit(1e-15))
+        after = cut(after.select("h", whole.alias("whole"), ((whole - F.col("kept")) / whole / free).alias("backoff")))
+        _write(after.select("h", "backoff"), "h", f"{folder}/contexts{k}", parts)
+        _write(counted.join(after, "h").select("h", "w", (kept / F.col("whole")).alias("p"), "n"), "h", f"{folder}/grams{k}", parts)
+    spark.createDataFrame([model[1:]], "order int, tokens bigint, words bigint, unseen double").write.parquet(f"{folder}/totals")
+    return model
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every document of `docs` (doc_id, text).
 
-    score is the log10 chance of the whole text: of each token after the
-    word before it if that pair was seen, else the backoff weight times the
-    token's own chance. base_score does without pairs and adds one to every
-    count. n_known counts the tokens seen in training. Rows with the same
-    doc_id are taken as one document.
+    score is the log10 chance of the whole text. A token's chance is that of
+    the longest stored n-gram that ends with it, times the backoff weights
+    of the longer contexts that it was never seen after. base_score does
+    without contexts and adds one to every count. n_known counts the tokens
+    seen in training. Rows with the same doc_id are taken as one document.
+    Other columns of `docs` may have any names.
     """
-    own = F.coalesce("u.p", F.lit(model.unseen))
-    chance = F.coalesce("b.p", F.coalesce("x.backoff", F.lit(1.0)) * own)
-    counts = F.coalesce("u.c", F.lit(0))
-    met = pairs(docs, ["doc_id"])
-    kinds = (
-        met.select("v", "w").distinct().alias("k")
-        .join(model.unigrams.alias("u"), "w", "left")
-        .join(model.contexts.alias("x"), "v", "left")
-        .join(model.bigrams.alias("b"), ["v", "w"], "left")
-        .select(
-            "v",
-            "w",
-            F.log10(chance).alias("log_p"),
-            F.log10((counts + 1) / F.lit(float(model.tokens + model.words + 1))).alias("log_base"),
-            (counts > 0).cast("bigint").alias("known"),
-        )
-    )
-    return met.join(kinds, ["v", "w"]).groupBy("doc_id").agg(
+    spark = docs.sparkSession
+    open_ = tokens(docs, model.order, ["doc_id"]).withColumn("weight", F.lit(0.0))
+    found = []
+    for k in range(model.order, 1, -1):
+        grams = model.grams(spark, k).withColumnRenamed("h", f"h{k}")
+        contexts = model.contexts(spark, k).withColumnRenamed("h", f"h{k}")
+        met = open_.join(grams, [f"h{k}", "w"], "left")
+        found.append(met.where("p IS NOT NULL").select("doc_id", "n", (F.col("weight") + F.log10("p")).alias("log_p")))
+        backoff = F.coalesce(F.log10("backoff"), F.lit(0.0))
+        open_ = met.where("p IS NULL").drop("p", "n").join(contexts, f"h{k}", "left").withColumn("weight", F.col("weight") + backoff)
+        open_ = open_.drop("backoff", f"h{k}")
+    own = F.log10(F.coalesce("p", F.lit(model.unseen)))
+    last = open_.join(model.grams(spark, 1).drop("h"), "w", "left")
+    every = last.select("doc_id", F.coalesce("n", F.lit(0)).alias("n"), (F.col("weight") + own).alias("log_p"))
+    for part in found:
+        every = every.unionByName(part)
+    return every.groupBy("doc_id").agg(
         F.count("*").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        F.sum("log_base").alias("base_score"),
+        F.count_if(F.col("n") > 0).alias("n_known"),
+        F.sum(F.log10((F.col("n") + 1) / F.lit(float(model.tokens + model.words + 1)))).alias("base_score"),
         F.sum("log_p").alias("score"),
     )
