@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import pytest
 import xxhash
@@ -110,18 +111,66 @@ def test_url_rules(spark):
     assert url_filter.verdicts(pages, listed.limit(0)).where("verdict = 'allow'").count() == len(urls)
 
 
-def test_shards(docs, none, tmp_path, spark):
-    rows = sharding.assign(docs, 3).toPandas()
-    for _, places in rows.groupby("shard").place:
-        assert sorted(places) == list(range(len(places)))
-    assert sharding.assign(none).count() == 0
-    sizes = [(10 + i % 7, 1) for i in range(sharding.SLOTS)]
-    first = sharding.new_map(sizes, 8)
-    grown = sharding.rebalanced(first, sizes, 9)
-    assert all(a == b or b == 8 for a, b in zip(first.shards, grown.shards)) and 8 in grown.shards
-    for version in (first, grown):
-        sharding.save_map(spark, version, str(tmp_path / "maps"))
-    assert sharding.load_map(spark, str(tmp_path / "maps")) == grown
+def test_long_lists_agree_with_trying_every_entry(spark):
+    """Made-up sites and pages, with repeated entries, repeated pages and no pages at all."""
+    draw = random.Random(8)
+    host = lambda least=1: ".".join(draw.choice(("a", "b", "c", "shop")) + str(draw.randint(0, 40)) for _ in range(draw.randint(least, 3)))
+    path = lambda: "/" + "".join(draw.choice(("x/", "y/", "en/")) for _ in range(draw.randint(0, 3)))
+    listed = [(host(2), path(), draw.choice(("allow", "block"))) for _ in range(8_000)]
+    urls = [f"http://{host()}{path()}p?q=1" for _ in range(1_500)]
+    urls += urls[:1] * 300
+    rules = {}
+    for h, p, verdict in listed:
+        rules[h + p] = max(verdict, rules.get(h + p, verdict))
+
+    def expected(url):
+        site, _, rest = url.removeprefix("http://").partition("/")
+        rest, labels = "/" + rest.partition("?")[0], site.split(".")
+        fits = [".".join(labels[i:]) + rest[:n] for i in range(len(labels)) for n in range(1, len(rest) + 1)]
+        rule = max((f for f in fits if f in rules), key=lambda f: (len(f), f), default=None)
+        return rule, rules.get(rule, "allow")
+
+    table = spark.createDataFrame(listed + listed[:50], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(i, u, "r", "h") for i, u in enumerate(urls)], "page_id bigint, url string, rule string, key string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.verdicts(pages, table).collect()}
+    assert got == {i: expected(u) for i, u in enumerate(urls)}
+    assert 100 < sum(rule is None for rule, _ in got.values()) < len(urls) - 100
+    assert url_filter.verdicts(pages.limit(0), table).count() == 0
+
+
+def test_shards(docs, none, tmp_path):
+    rows = {r.doc_id: r for r in sharding.assign(docs, str(tmp_path / "maps"), 3).collect()}
+    for shard in range(3):
+        places = sorted(r.place for r in rows.values() if r.shard == shard)
+        assert places == list(range(len(places)))
+    for i, text in texts_of(docs).items():
+        assert (rows[i].size, rows[i].text_crc32) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
+    assert sharding.assign(none, str(tmp_path / "empty")).count() == 0
+
+
+def test_growth_edits_the_stored_map(spark, tmp_path):
+    """Later runs start from the stored map: nothing moves without need, and a new shard only takes slots."""
+    maps = str(tmp_path / "maps")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.col("id").cast("int") % 50).alias("text"))
+
+    def placed(rows, shards):
+        return {r.doc_id: (r.shard, r.size, r.map_version) for r in sharding.assign(rows, maps, shards).collect()}
+
+    first, again, grown = placed(docs, 4), placed(docs, 4), placed(docs, 5)
+    assert first == again and {v for *_, v in first.values()} == {1} and {v for *_, v in grown.values()} == {2}
+    moved = [i for i in first if first[i][0] != grown[i][0]]
+    assert {grown[i][0] for i in moved} == {4} and 0.15 < len(moved) / len(first) < 0.25
+    for result, shards in ((first, 4), (grown, 5)):
+        loads = [sum(size for shard, size, _ in result.values() if shard == s) for s in range(shards)]
+        assert max(loads) < 1.011 * sum(loads) / shards
+    assert {shard for shard, *_ in placed(docs, 3).values()} == {0, 1, 2}
+
+
+def test_written_shards_hold_every_row(docs, tmp_path, spark):
+    shard_map = sharding.new_map([(1, 1)] * sharding.SLOTS, 3)
+    sharding.write_shards(docs, str(tmp_path / "shards"), shard_map)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(r.doc_id for r in back.collect()) == sorted(texts_of(docs)) and set(docs.columns) < set(back.columns)
 
 
 def test_changed_numbers_and_names_are_found(spark, docs):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tripline.llm import (
     bpe, decontamination, html_text, katz, packing, quality_neighbours, quality_rules, sharding, simhash, toxicity, url_filter,
     whitening,
 )
-from tripline.llm.shared import bucket_of, read
+from tripline.llm.shared import bucket_of, read, shared_folder
 
 SHARDS = 8
 
@@ -97,10 +98,11 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and the place in it for every document, with near equal bytes in all shards."""
-    placed = sharding.assign(read(spark, folder, "documents"), SHARDS)
+    maps = f"{shared_folder(spark)}/shard-maps-{uuid.uuid4()}"
+    placed = sharding.assign(read(spark, folder, "documents"), maps, SHARDS)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,12 +82,36 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sh
     return ShardMap(version, [r.shard for r in maps.where(F.col("version") == version).orderBy("slot").collect()])
 
 
-def assign(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """(doc_id, size, text_crc32, virtual_slot, shard, place) for every document of `docs` (doc_id, text).
+def current_map(spark: SparkSession, folder: str, sizes: list[tuple[int, int]], shards: int) -> ShardMap:
+    """The latest map in `folder`, edited first if it no longer suits these slot sizes and `shards`.
+
+    An edit is stored as the next version and read back. Where no slot has to
+    move, the latest version stays. A folder without maps gets version 1.
+    """
+    try:
+        old = load_map(spark, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        old = None
+    new = rebalanced(old, sizes, shards) if old else new_map(sizes, shards)
+    if old and new.shards == old.shards:
+        return old
+    save_map(spark, new, folder)
+    return load_map(spark, folder, new.version)
+
+
+def assign(docs: DataFrame, maps: str, shards: int = 8) -> DataFrame:
+    """(doc_id, size, text_crc32, virtual_slot, shard, place, map_version) for every document of `docs` (doc_id, text).
+
+    `maps` is the folder that keeps the versions of this data set's map. A
+    later call with more documents or other `shards` starts from the latest
+    version, so that only slots which rebalancing needs change their shard.
 
     size is the text's UTF-8 bytes plus one (NULL: one). Shards get near
     equal bytes. place counts a shard's documents from 0 without gaps: slots
-    follow one another, and a slot's documents are in doc_id order.
+    follow one another, and a slot's documents are in doc_id order. An empty
+    table gives no rows, and still a map.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     records = cut(
@@ -98,7 +123,7 @@ def assign(docs: DataFrame, shards: int = 8) -> DataFrame:
         )
     )
     sizes = slot_sizes(records)
-    owner = new_map(sizes, shards).shards
+    version, owner = current_map(docs.sparkSession, maps, sizes, shards)
     filled, starts = [0] * shards, []
     for slot, (_, n) in enumerate(sizes):
         starts.append(filled[owner[slot]])
@@ -111,6 +136,7 @@ def assign(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.col("slot").alias("virtual_slot"),
         F.get(F.lit(owner), "slot").alias("shard"),
         (F.get(F.lit(starts), "slot") + F.row_number().over(in_slot) - F.lit(1).cast("bigint")).alias("place"),
+        F.lit(version).alias("map_version"),
     )
 
 

@@ -36,9 +36,11 @@ def _mask(key: Column) -> Column:
     return reduce(Column.bitwiseOR, shifted)
 
 
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """(block, bits) for `keys` (key): one 64-bit word per block that has keys."""
-    return keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_mask(F.col("key"))).alias("bits"))
+def bloom_filter(keys: DataFrame, blocks: int) -> Column:
+    """The filter of `keys` (key) as one value: an array with a 64-bit word for each of `blocks` blocks."""
+    filled = keys.groupBy(_block(F.col("key"), blocks).alias("id")).agg(F.bit_or(_mask(F.col("key"))).alias("bits"))
+    every = keys.sparkSession.range(blocks).join(filled, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
 
 
 def verdicts(pages: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:
@@ -49,7 +51,11 @@ def verdicts(pages: DataFrame, listed: DataFrame, default: str = "allow") -> Dat
     all subdomains, and every path that starts with its own. The longest
     entry that covers a page decides; pages that none covers get `default`
     and a NULL rule. NULL and malformed URLs have an empty host and path.
-    Of repeated entries one counts, `block` before `allow`.
+    Of repeated entries one counts, `block` before `allow`. An empty list
+    leaves every page at `default`.
+
+    Only pages that the filter can't rule out are joined with the list; all
+    others are decided where they are read.
     """
     entries = (
         listed.where("host IS NOT NULL AND path IS NOT NULL")
@@ -61,25 +67,28 @@ def verdicts(pages: DataFrame, listed: DataFrame, default: str = "allow") -> Dat
 
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
-    labels = F.split("host", r"\.")
     suffixes = let(
-        labels,
+        F.split("host", r"\."),
         lambda x: F.transform(x, lambda _, i: F.array_join(F.slice(x, i + 1, F.size(x)), ".")),
     )
     starts = F.filter(F.lit(lengths or [0]), lambda n: n <= F.length("path"))
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(starts, lambda n: F.concat(s, F.substr("path", F.lit(1), n)))))
-    asked = parsed.where("host <> ''").select("host", "path").distinct().select("host", "path", F.explode(keys).alias("key"))
 
-    words = F.broadcast(bloom_filter(entries, blocks))
-    mask = _mask(F.col("key"))
-    possible = asked.withColumn("block", _block(F.col("key"), blocks)).join(words, "block")
-    possible = possible.where(F.col("bits").bitwiseAND(mask) == mask).select("host", "path", "key")
+    def possible(key: Column) -> Column:
+        return F.get("words", _block(key, blocks)).bitwiseAND(_mask(key)) == _mask(key)
+
+    asked = parsed.withColumn("words", bloom_filter(entries, blocks)).withColumn("keys", F.filter(keys, possible)).drop("words")
     found = (
-        possible.join(entries, "key")
+        asked.where("size(keys) > 0")
+        .select("host", "path", "keys")
+        .distinct()
+        .select("host", "path", F.explode("keys").alias("key"))
+        .join(entries, "key")
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("key").alias("n"), "key", "verdict")).alias("hit"))
         .select("host", "path", F.col("hit.key").alias("rule"), "hit.verdict")
     )
-    return parsed.join(found, ["host", "path"], "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
-    )
+    hits = asked.where("size(keys) > 0").join(found, ["host", "path"], "left")
+    clear = asked.where("size(keys) = 0").withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(None).cast("string")})
+    columns = ["page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")]
+    return hits.select(columns).unionByName(clear.select(columns))
