@@ -114,7 +114,7 @@ def test_url_rules(spark):
 def test_long_lists_agree_with_trying_every_entry(spark):
     """Made-up sites and pages, with repeated entries, repeated pages and no pages at all."""
     draw = random.Random(8)
-    host = lambda least=1: ".".join(draw.choice(("a", "b", "c", "shop")) + str(draw.randint(0, 40)) for _ in range(draw.randint(least, 3)))
+    host = lambda least=1: ".".join(draw.choice(("a", "b", "c", "shop")) + str(draw.randint(0, 11)) for _ in range(draw.randint(least, 3)))
     path = lambda: "/" + "".join(draw.choice(("x/", "y/", "en/")) for _ in range(draw.randint(0, 3)))
     listed = [(host(2), path(), draw.choice(("allow", "block"))) for _ in range(8_000)]
     urls = [f"http://{host()}{path()}p?q=1" for _ in range(1_500)]
