@@ -259,7 +259,8 @@ def dedupe_trips(trips: DataFrame, per_period: bool = True) -> DataFrame:
         key, order = TRIP_KEY + PERIOD_COLUMNS, _survivor_order()
     else:
         key, order = TRIP_KEY, _survivor_order(PERIOD_COLUMNS)
-    w = Window.partitionBy(*key).orderBy(*order)
+    # Spark sorts by a short prefix of the first key column, so the one with the most values comes first.
+    w = Window.partitionBy("pickup_at", *[k for k in key if k != "pickup_at"]).orderBy(*order)
     return trips.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

@@ -25,7 +25,9 @@ from tripline.schemas import (
     DEFAULT_PERIODS,
     FARE_PROFILE,
     MANAGED_TABLES,
+    PERIOD_COLUMNS,
     SUMMARY_TABLES,
+    TRIP_KEY,
     ZONE_DEMAND,
 )
 from tripline.sources import manifest, trip_files
@@ -364,8 +366,13 @@ def check_duration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trip keys occurring in more than one period of the 2023 trip table."""
-    return quality.check_duplicates(trips(spark, source_dir))
+    """Trip keys occurring in more than one period of the 2023 trip table.
+
+    The table holds each key once per period, so distinct keys and periods of
+    the valid rows give the same counts, without sorting and moving whole rows.
+    """
+    valid = cleaning.valid_trips(cleaning.conform_all(raw_by_class(spark, source_dir)))
+    return quality.check_duplicates(valid.select(*TRIP_KEY, *PERIOD_COLUMNS).distinct())
 
 
 def reconcile_summary_counts(spark: SparkSession, source_dir: str) -> DataFrame:
