@@ -15,7 +15,9 @@ from tripline.llm.shared import WORD, map_text
 #: Labelled documents per class, and segments of them, that the model is fitted on at most.
 PER_CLASS = 2000
 SEGMENTS = 4000
+#: Words of a segment, and its most bytes: segments with longer words are not drawn for training.
 SEGMENT = 40
+SEGMENT_BYTES = 8000
 #: What a trait of words needs to label tokens: a share of the toxic documents, enough of them that chance would
 #: hardly put it into these alone (in natural logarithms), and how few clean documents may have it.
 MIN_SHARE = 0.03
@@ -121,6 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     in a toxic document and has a trait that hardly any clean document has.
     The field is then trained on segments of those documents. Both use at
     most PER_CLASS documents of each class, drawn at random by doc_id.
+    Without toxic ones, or without any labels, every text scores near 0.
     """
     drawn = [
         labels.where(F.col("label") == label).select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(PER_CLASS)
@@ -133,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     by_trait = map_text(sample, distinct_traits, "array<string>", ["label"]).select("label", F.explode("out").alias("trait"))
     clean, toxic = (side.count() for side in drawn)
-    enough = MIN_SURPRISE / math.log((clean + toxic + 1) / max(toxic, 1))
+    enough = MIN_SURPRISE / math.log((clean + max(toxic, 1) + 1) / max(toxic, 1))
     counts = by_trait.groupBy("trait").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     telling = counts.where(
         (F.col("toxic") >= max(enough, MIN_SHARE * toxic)) & (F.col("toxic") >= PURITY * F.col("n"))
@@ -141,10 +144,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     marks = {r.trait for r in telling.select("trait").collect()}
 
     def segments(texts: list[bytes]) -> list[list[str]]:
-        return [
-            [" ".join(words[i : i + SEGMENT]) for i in range(0, len(words), SEGMENT)]
-            for words in (text.decode("utf-8", "replace").split() for text in texts)
-        ]
+        cut = ([b" ".join(words[i : i + SEGMENT]) for i in range(0, len(words), SEGMENT)] for words in map(bytes.split, texts))
+        return [[part.decode("utf-8", "replace") for part in parts if len(part) <= SEGMENT_BYTES] for parts in cut]
 
     parts = map_text(sample, segments, "array<string>", ["label"]).select("label", F.explode("out").alias("part"))
     rows = parts.orderBy(-F.col("label"), F.xxhash64("part")).limit(SEGMENTS // 2)
