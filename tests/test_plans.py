@@ -7,6 +7,7 @@ import io
 import re
 
 from support import data_dir
+from tripline.operators.clean import clean
 from tripline.plans import queries
 
 
@@ -43,3 +44,10 @@ def test_fare_profile_uses_one_scan_per_class_table(spark):
     plan = plan_of(queries.hourly_fare_profile(spark, data_dir("sf0.01")))
     scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", plan)
     assert sorted(scans) == ["green_trip_records", "yellow_trip_records"]
+
+
+def test_filters_do_not_parse_text_again(spark):
+    raw = queries.raw_rows(spark, data_dir("sf0.01"))
+    for df in (clean(raw),):
+        conditions = re.findall(r"^Condition *: (.*)", plan_of(df), re.M)
+        assert conditions and not any("RLIKE" in c for c in conditions)
