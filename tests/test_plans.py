@@ -8,6 +8,7 @@ import re
 
 from support import data_dir
 from tripline.operators.clean import clean
+from tripline.operators.rejects import outcomes
 from tripline.plans import queries
 
 
@@ -48,6 +49,6 @@ def test_fare_profile_uses_one_scan_per_class_table(spark):
 
 def test_filters_do_not_parse_text_again(spark):
     raw = queries.raw_rows(spark, data_dir("sf0.01"))
-    for df in (clean(raw),):
+    for df in (clean(raw), outcomes(raw)):
         conditions = re.findall(r"^Condition *: (.*)", plan_of(df), re.M)
         assert conditions and not any("RLIKE" in c for c in conditions)

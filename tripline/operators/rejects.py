@@ -11,7 +11,7 @@ from tripline.operators.clean import (
     has_valid_duration,
     in_pickup_window,
     is_chronological,
-    read_values,
+    read_trips,
     union_classes,
 )
 from tripline.schemas import CLASS_LAYOUTS, PERIOD_COLUMNS, TRIP_FIELDS, TRIP_KEY
@@ -49,17 +49,13 @@ def outcomes(raw: DataFrame) -> DataFrame:
     another, so that a trip delivered millions of times is never gathered in
     one task.
     """
-    parts = []
-    for layout in CLASS_LAYOUTS.values():
-        of_class = raw.where(F.col("cab_type") == layout.name)
-        values, dated, paid = read_values(of_class, layout)
-        trip = F.struct(*[v.alias(k) for k, v in values.items()])
-        parts.append(of_class.select(F.struct("*").alias("raw"), trip.alias("trip"), dated.alias("dated"), paid.alias("paid")))
-    rows = union_classes(*parts).select("raw", "trip.*", "dated", "paid")
+    parts = [read_trips(raw, layout, F.struct("*").alias("raw")) for layout in CLASS_LAYOUTS.values()]
+    rows = union_classes(*parts)
     judged = rows.select("raw", *TRIP_FIELDS.fieldNames(), first_broken_rule(F.col("dated"), F.col("paid")).alias("broken"))
 
     valid = judged.where("broken IS NULL").withColumn("part", F.spark_partition_id())
-    key = [*TRIP_KEY, *PERIOD_COLUMNS]
+    # Spark sorts by a short prefix of the first key column, so the one with the most values comes first.
+    key = ["pickup_at", *[k for k in TRIP_KEY if k != "pickup_at"], *PERIOD_COLUMNS]
     here = Window.partitionBy(*key, "part").orderBy(*_survivor_order())
     best = valid.withColumn("part", F.when(F.row_number().over(here) > 1, F.col("part")))
     overall = Window.partitionBy(*key, "part").orderBy(*_survivor_order())
