@@ -47,17 +47,21 @@ class Codec:
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letter = np.array([self.ids[c] for c in _byte_letters()])
         self.last_letter = np.array([self.ids[c + self.suffix] for c in _byte_letters()])
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers, a third of the space of a tuple
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of whole texts; the strings of special tokens become these."""
+        return [ids.tolist() for ids in self.encode_compact(texts)]
+
+    def encode_compact(self, texts: list[str]) -> list[np.ndarray]:
+        """What `encode` gives, as arrays of 32-bit integers."""
         out = []
         for at in range(0, len(texts), _TOGETHER):
             split = [self._split(text) for text in texts[at : at + _TOGETHER]]
             if len(self.known) > _CACHED:
                 self.known.clear()
             self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
-            out += [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32) for chunks in split]
         return out
 
     def _split(self, text: str) -> list[str]:
@@ -83,9 +87,9 @@ class Codec:
             for at in range(0, len(members), max(1, _CELLS >> bits)):
                 part = members[at : at + max(1, _CELLS >> bits)]
                 ids.update(zip(part, self._merge(part, 1 << bits)))
-        self.known.update({token: (i,) for token, i in self.special.items()})
+        self.known.update({token: np.int32(i).tobytes() for token, i in self.special.items()})
         for chunk, found in words.items():
-            self.known[chunk] = ids[found[0]] if len(found) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, found)))
+            self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each pair in the table of merges, and whether it is there."""
@@ -93,7 +97,7 @@ class Codec:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return at, self.pairs[at] == wanted
 
-    def _merge(self, words: list[str], size: int) -> list[tuple[int, ...]]:
+    def _merge(self, words: list[str], size: int) -> list[bytes]:
         """Merge each word's leftmost pair of the lowest rank until none is left, many words side by side.
 
         A word has a segment tree with `size` leaves. Leaf i holds rank and
@@ -135,8 +139,8 @@ class Codec:
                 node >>= 1
                 tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
         full = parts != _NONE
-        ids, ends = parts[full].tolist(), np.cumsum(full.sum(1)).tolist()
-        return [tuple(ids[begin:end]) for begin, end in zip([0, *ends], ends)]
+        ids, ends = parts[full].astype(np.int32).tobytes(), np.cumsum(4 * full.sum(1)).tolist()
+        return [ids[begin:end] for begin, end in zip([0, *ends], ends)]
 
 
 def _byte_letters() -> list[str]:
@@ -162,14 +166,14 @@ def round_trip(docs: DataFrame, definition: str) -> DataFrame:
 
     def run(codec: Codec, texts: list[bytes]) -> pa.Array:
         ids = _ids(codec, texts)
-        decoded = pa.array((codec.decode(row) for row in ids), pa.string())
+        decoded = pa.array((codec.decode(row.tolist()) for row in ids), pa.string())
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], ["ids", "decoded"])
 
     return _mapped(docs, definition, run, "struct<ids: array<int>, decoded: string>").select("doc_id", "out.ids", "out.decoded")
 
 
-def _ids(codec: Codec, texts: list[bytes]) -> list[list[int]]:
-    return codec.encode([t.decode("utf-8", "replace") for t in texts])
+def _ids(codec: Codec, texts: list[bytes]) -> list[np.ndarray]:
+    return codec.encode_compact([t.decode("utf-8", "replace") for t in texts])
 
 
 def _mapped(docs: DataFrame, definition: str, make, kind: str) -> DataFrame:
