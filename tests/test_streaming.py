@@ -81,3 +81,24 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     june_hour = [r for r in stream.zone_demand().collect() if r["trip_date"] == dt.date(2023, 6, 30)]
     assert [r["trip_count"] for r in june_hour if r["pickup_zone_id"] == 5] == [2]
     assert [r["path"].rsplit("/", 1)[1] for r in stream.ignored_files().collect()] == ["notes.parquet"]
+
+
+def test_a_late_class_leaves_other_trips_of_its_month(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    t = dt.datetime(2023, 7, 4, 9)
+    yellow_file(landing, 2023, 7, [(t, 20, 5, 10.0)])
+    stream = TripStream(spark, str(landing), str(tmp_path / "tables"))
+    stream.start().awaitTermination()
+    stored = {f for f in stream.trips().inputFiles() if "yellow" in f}
+    fhv_file(landing, 2023, 7, [("2023-07-04 09:00:00", "B00001")])
+    stream.start().awaitTermination()
+    assert stored and stored <= set(stream.trips().inputFiles())
+    # More yellow rows of the month, in a second made-up file: they are cleaned together with the first ones.
+    more = landing / "later"
+    more.mkdir()
+    yellow_file(more, 2023, 7, [(t, 20, 5, 8.0), (t, 30, 6, 9.0)])
+    stream.start().awaitTermination()
+    got = sorted((r["cab_type"], r["pickup_zone_id"], r["fare_amount"]) for r in stream.trips().collect() if r["cab_type"] == "yellow")
+    assert got == [("yellow", 5, 8.0), ("yellow", 6, 9.0)]
+    assert sorted((r["pickup_zone_id"], r["trip_count"]) for r in stream.zone_demand().collect()) == [(5, 1), (6, 1)]

@@ -121,8 +121,15 @@ def zone_demand_trend(trips: DataFrame) -> DataFrame:
     return _zone_demand(rows.groupBy(*key).agg(*_sums(ZONE_MEASURES)))
 
 
+def zone_totals(trips: DataFrame) -> DataFrame:
+    """The part of ``trip_totals`` that zone demand needs, with half as many exact sums."""
+    rows = summary_input(trips, METERED_CLASSES, "pickup_zone_id")
+    key = (F.col("pickup_zone_id"), trip_date("pickup_at").alias("trip_date"), hour_of_day("pickup_at").alias("hour_of_day"))
+    return rows.groupBy(*PERIOD_COLUMNS, "cab_type", *key).agg(*_sums(ZONE_MEASURES))
+
+
 def zone_demand_from_totals(totals: DataFrame) -> DataFrame:
-    """``zone_demand_trend`` from ``trip_totals``."""
+    """``zone_demand_trend`` from ``trip_totals`` or ``zone_totals``."""
     rows = summary_input(totals, METERED_CLASSES, "pickup_zone_id")
     return _zone_demand(rows.groupBy(*ZONE_DEMAND.key).agg(*_rolled_up(ZONE_MEASURES)))
 
