@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -79,3 +80,27 @@ def test_one_uneven_count_keeps_the_discounts(spark):
     counted = spark.createDataFrame([(c,) for c, n in numbers.items() for _ in range(n)], "c bigint")
     factors = katz.discounts(counted)
     assert factors == sorted(factors) and 0 < factors[0] < 0.3 and factors[-1] < 1
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_followers_of_frequent_words_fill_several_parts(spark, order):
+    draw = random.Random(order)
+    texts = [" ".join(draw.choice("aaaaabbcdefgh") for _ in range(draw.randint(0, 40))) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    asked = docs.union(spark.createDataFrame([(100, "a a a zz a h g f"), (101, "zz zz a")], docs.schema))
+    whole, parted = katz.fit(docs, order), katz.fit(docs, order, part=90)
+    assert whole.parts == 1 and parted.parts > 10 and len(parted.spread) > 1
+    assert parted.factors == whole.factors
+    want = {r.doc_id: r for r in katz.score(asked, whole).collect()}
+    for r in katz.score(asked, parted).collect():
+        assert r[1:3] == want[r.doc_id][1:3] and r[3:] == pytest.approx(want[r.doc_id][3:], rel=1e-9)
+
+
+def test_the_model_takes_less_space_than_its_texts(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(7)) for _ in range(3000)]
+    texts = [" ".join(words[int(3000 * draw.random() ** 3)] for _ in range(1000)) for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    model = katz.fit(docs)
+    size = sum(file.stat().st_size for file in Path(model.folder.removeprefix("file:")).rglob("*.parquet"))
+    assert size < sum(map(len, texts))
